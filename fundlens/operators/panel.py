@@ -69,7 +69,13 @@ def metrics_panel(
     ``year`` (default: the global latest clean year); a ticker without a
     single unambiguous quote gets NULL multiples but keeps its row.
     """
-    clean = clean_statements(financials)
+    return panel_from_clean(clean_statements(financials), market_data, year, fill_missing)
+
+
+def panel_from_clean(
+    clean: DataFrame, market_data: DataFrame, year: int | None = None, fill_missing: bool = False
+) -> DataFrame:
+    """``metrics_panel`` for statements that are already clean (one row per key)."""
     target = target_year(clean, year)
     grown = with_yearly_ratios(with_growth(clean, fill_missing=fill_missing))
     quotes = unique_quotes(market_data).select("ticker", "price", "market_cap")

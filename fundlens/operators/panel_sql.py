@@ -124,3 +124,24 @@ CONFORM_TYPES_SQL = f"""
 SELECT ticker, CAST(fiscal_year AS INTEGER) AS fiscal_year,
   {_FINITE}
 FROM financials"""
+
+CLEAN_STATEMENTS_SQL = with_ctes(CLEAN_STATEMENTS_CTE) + f"SELECT {_STATEMENTS} FROM clean"
+
+ALL_STATEMENTS_SQL = f"""
+SELECT ticker, CAST(fiscal_year AS INTEGER) AS fiscal_year, {", ".join(AMOUNT_COLUMNS)} FROM financials"""
+
+# Stored: clean statements up to 2023; batch: every row from 2024 or with no year.
+# The batch is appended only when it has no NULL key, no repeated key and no stored key.
+STATEMENT_APPEND_SQL = with_ctes(CLEAN_STATEMENTS_CTE) + f"""
+, stored AS (SELECT {_STATEMENTS} FROM clean WHERE fiscal_year <= 2023),
+batch AS (SELECT {_STATEMENTS} FROM financials WHERE fiscal_year >= 2024 OR fiscal_year IS NULL),
+problems AS (
+  SELECT (SELECT count(*) FROM batch WHERE ticker IS NULL OR fiscal_year IS NULL)
+    + (SELECT count(*) FROM (SELECT ticker, fiscal_year FROM batch
+         WHERE ticker IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY ALL HAVING count(*) > 1))
+    + (SELECT count(*) FROM (SELECT DISTINCT b.ticker, b.fiscal_year FROM batch b
+         JOIN stored s ON s.ticker = b.ticker AND s.fiscal_year = b.fiscal_year)) AS n
+)
+SELECT * FROM stored
+UNION ALL
+SELECT * FROM batch WHERE (SELECT n FROM problems) = 0"""

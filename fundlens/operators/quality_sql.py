@@ -137,3 +137,32 @@ SELECT CAST((SELECT count(DISTINCT ticker) FROM companies) AS BIGINT) AS compani
   (SELECT CAST(min(fiscal_year) AS INTEGER) FROM clean) AS first_year,
   (SELECT CAST(max(fiscal_year) AS INTEGER) FROM clean) AS last_year,
   (SELECT max(as_of_date) FROM market_data) AS as_of_date"""
+
+# Load checks on CSV copies written from typed tables: every field parses,
+# so unreadable_value is zero and the other checks follow the tables.
+LOAD_TABLES_SQL = """
+WITH checks AS (
+  SELECT 'companies' AS table_name, 'duplicate_key' AS "check",
+    (SELECT count(*) FROM (SELECT ticker FROM companies WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'companies', 'missing_required',
+    (SELECT count(*) FROM companies WHERE ticker IS NULL OR name IS NULL OR sector IS NULL)
+  UNION ALL SELECT 'companies', 'unreadable_value', 0
+  UNION ALL SELECT 'companies', 'orphan', 0
+  UNION ALL SELECT 'financials', 'duplicate_key',
+    (SELECT count(*) FROM (SELECT ticker, fiscal_year FROM financials
+       WHERE ticker IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'financials', 'missing_required',
+    (SELECT count(*) FROM financials WHERE ticker IS NULL OR fiscal_year IS NULL)
+  UNION ALL SELECT 'financials', 'unreadable_value', 0
+  UNION ALL SELECT 'financials', 'orphan',
+    (SELECT count(*) FROM financials f WHERE ticker IS NOT NULL
+       AND NOT EXISTS (SELECT 1 FROM companies c WHERE c.ticker = f.ticker))
+  UNION ALL SELECT 'market_data', 'duplicate_key',
+    (SELECT count(*) FROM (SELECT ticker FROM market_data WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1))
+  UNION ALL SELECT 'market_data', 'missing_required', (SELECT count(*) FROM market_data WHERE ticker IS NULL)
+  UNION ALL SELECT 'market_data', 'unreadable_value', 0
+  UNION ALL SELECT 'market_data', 'orphan',
+    (SELECT count(*) FROM market_data m WHERE ticker IS NOT NULL
+       AND NOT EXISTS (SELECT 1 FROM companies c WHERE c.ticker = m.ticker))
+)
+SELECT table_name, "check", CAST(violations AS BIGINT) AS violations FROM checks"""

@@ -121,3 +121,9 @@ SELECT sector, ticker, pe_ratio, roe,
   CASE WHEN coalesce(nullif(pe_ratio, 0), 1) * coalesce(nullif(revenue, 0), 1) < 0 THEN 10.0
     ELSE greatest(10.0, sqrt(coalesce(nullif(pe_ratio, 0), 1) * coalesce(nullif(revenue, 0), 1)) / 8) END AS bubble_size
 FROM scored"""
+
+ALL_COMPANIES_SQL = "SELECT ticker, name, sector, industry, country, currency FROM companies"
+
+COMPANIES_WITH_DEFAULT_CURRENCY_SQL = (
+    "SELECT ticker, name, sector, industry, country, 'INR' AS currency FROM companies"
+)

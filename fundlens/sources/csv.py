@@ -97,9 +97,9 @@ def valid_text(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DoubleType):
         return c.rlike(_DOUBLE)
     if isinstance(data_type, T.IntegerType):
-        return c.rlike(_INT) & F.try_cast(c, "int").isNotNull()
+        return c.rlike(_INT) & c.try_cast("int").isNotNull()
     if isinstance(data_type, T.DateType):
-        return c.rlike(_DATE) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+        return c.rlike(_DATE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
     return F.lit(True)
 
 
@@ -108,15 +108,17 @@ def parse(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return c
     if isinstance(data_type, T.DoubleType):
-        return F.when(valid_text(c, data_type), F.try_cast(c, "double"))
+        return F.when(valid_text(c, data_type), c.try_cast("double"))
     if isinstance(data_type, T.DateType):
-        return F.when(valid_text(c, data_type), F.try_to_date(c, F.lit("yyyy-MM-dd")))
-    return F.when(valid_text(c, data_type), F.try_cast(c, data_type.simpleString()))
+        return F.when(valid_text(c, data_type), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(valid_text(c, data_type), c.try_cast(data_type.simpleString()))
 
 
 def unreadable_values(text: DataFrame, table: str) -> DataFrame:
     """(column_name, bad_values) for every typed column: non-empty fields that are not valid values."""
     typed_fields = [f for f in SCHEMAS[table].fields if not isinstance(f.dataType, T.StringType)]
+    if not typed_fields:
+        return text.sparkSession.createDataFrame([], "column_name string, bad_values bigint")
     counts = text.agg(
         *[
             F.count_if(
@@ -130,3 +132,17 @@ def unreadable_values(text: DataFrame, table: str) -> DataFrame:
     return counts.unpivot([], [f.name for f in typed_fields], "column_name", "bad_values").select(
         "column_name", F.col("bad_values").cast("bigint").alias("bad_values")
     )
+
+
+def type_violations(spark: SparkSession, csv_paths: dict[str, str]) -> DataFrame:
+    """(table_name, column_name, bad_values) for the typed columns of the statement and quote CSVs."""
+    frames = [
+        unreadable_values(read_csv_text(spark, path), table).select(
+            F.lit(table).alias("table_name"), "column_name", "bad_values"
+        )
+        for table, path in csv_paths.items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

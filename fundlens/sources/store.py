@@ -79,6 +79,10 @@ class Run:
         self.written[name] = (path, fmt)
         return path
 
+    def carry(self, name: str, path: str, fmt: str = "parquet") -> None:
+        """Lists a dataset of an earlier run as part of this one, without copying it."""
+        self.written[name] = (path, fmt)
+
     def commit(self, records: dict[str, int] | None = None) -> None:
         """Marks the run complete; from now on readers see it as the current run."""
         records = records or {}
@@ -130,6 +134,42 @@ class RunStore:
         return reader.load(row["path"])
 
 
+class AppendTable:
+    """A table that grows by whole batches; each committed run lists the batches it consists of.
+
+    An append writes only the new batch and commits a run that lists the
+    earlier batches too, so a reader sees either the table before the
+    append or after it, never a half-written batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.store = RunStore(spark, root)
+        self.schema = schema
+
+    def batches(self) -> list[tuple[str, str, str]]:
+        run_id = self.store.current_run()
+        if run_id is None:
+            return []
+        rows = self.store.manifest(run_id).orderBy("dataset").collect()
+        return [(r["dataset"], r["path"], r["format"]) for r in rows]
+
+    def read(self) -> DataFrame:
+        paths = [p for _, p, _ in self.batches()]
+        spark = self.store.spark
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        columns = [f.name for f in self.schema.fields]
+        return spark.read.schema(self.schema).parquet(*paths).select(*columns)
+
+    def append(self, batch: DataFrame) -> None:
+        previous = self.batches()
+        run = self.store.begin()
+        for name, path, fmt in previous:
+            run.carry(name, path, fmt)
+        run.write(f"batch-{run.run_id}", batch.select([f.name for f in self.schema.fields]))
+        run.commit()
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work folder."""
     return f"{work_dir(spark)}/fundlens/{purpose}/{new_run_id()}"
