@@ -26,7 +26,7 @@ from fundlens.schemas import (
     YEARLY_METRICS,
 )
 from fundlens.sources.csv import read_csv, write_csv
-from fundlens.sources.store import RunStore, fresh_folder, work_dir
+from fundlens.sources.store import RunStore, fresh_folder, materialize, work_dir
 from fundlens.sources.tables import read_inputs
 
 
@@ -45,8 +45,15 @@ def _scored(spark: SparkSession, data_dir: str, year: int | None = None) -> Data
 
 
 def _all_years_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every metrics row with its sector, stored once because ranks and stats read it repeatedly."""
     t = read_inputs(spark, data_dir)
-    return peers.peer_universe(P.metrics_panel(t.financials, t.market_data), t.companies)
+    return materialize(peers.peer_universe(P.metrics_panel(t.financials, t.market_data), t.companies), "all_years")
+
+
+def _stored_panel(spark: SparkSession, data_dir: str):
+    """The panel stored once, for reports that read it in several branches."""
+    t = read_inputs(spark, data_dir)
+    return t, materialize(P.metrics_panel(t.financials, t.market_data), "panel")
 
 
 # Panel and metrics
@@ -122,7 +129,7 @@ def peer_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector mean and exact median of eleven metrics, stored as the current benchmark table."""
     t = read_inputs(spark, data_dir)
-    universe = peers.latest_universe(t.financials, t.market_data, t.companies)
+    universe = peers.stored_universe(t.financials, t.market_data, t.companies)
     store = RunStore(spark, _store(spark, "sector_benchmarks"))
     run = store.begin()
     run.write("sector_benchmarks", peers.sector_stats(universe))
@@ -189,12 +196,12 @@ def coverage_by_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_benchmarks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_inputs(spark, data_dir)
-    return peers.sector_medians_approx(peers.latest_universe(t.financials, t.market_data, t.companies))
+    return peers.sector_medians_approx(peers.stored_universe(t.financials, t.market_data, t.companies))
 
 
 def peer_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_inputs(spark, data_dir)
-    return peers.percentiles_approx(peers.latest_universe(t.financials, t.market_data, t.companies))
+    return peers.percentiles_approx(peers.stored_universe(t.financials, t.market_data, t.companies))
 
 
 # Quality
@@ -274,10 +281,10 @@ def company_list(
 
 
 def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = read_inputs(spark, data_dir)
-    panel = P.metrics_panel(t.financials, t.market_data)
-    latest = P.target_year(clean_statements(t.financials))
-    universe = peers.peer_universe(panel, t.companies, latest)
+    t, panel = _stored_panel(spark, data_dir)
+    # One row per clean statement, so the panel's latest year is the global one.
+    latest = panel.agg(F.max("fiscal_year")).scalar()
+    universe = materialize(peers.peer_universe(panel, t.companies, latest), "peer_universe")
     scores = peers.with_scores(peers.with_percentiles(universe))
     return reports.company_overview(t.companies, panel, scores, latest)
 
@@ -291,9 +298,8 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = read_inputs(spark, data_dir)
-    panel = P.metrics_panel(t.financials, t.market_data)
-    universe = peers.peer_universe(panel, t.companies, P.target_year(clean_statements(t.financials)))
+    t, panel = _stored_panel(spark, data_dir)
+    universe = peers.peer_universe(panel, t.companies, panel.agg(F.max("fiscal_year")).scalar())
     return reports.peer_comparison(t.companies, panel, peers.sector_stats(universe))
 
 

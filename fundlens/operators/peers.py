@@ -26,6 +26,7 @@ from fundlens.operators.ranking import (
     to_long,
     to_wide,
 )
+from fundlens.sources.store import materialize
 from fundlens.schemas import (
     BENCH,
     CHEAP,
@@ -55,6 +56,18 @@ def latest_universe(
     return peer_universe(panel, companies, target_year(clean_statements(financials), year))
 
 
+def stored_universe(
+    financials: DataFrame, market_data: DataFrame, companies: DataFrame, year: int | None = None
+) -> DataFrame:
+    """``latest_universe`` written once to the shared work folder.
+
+    Ranking reads the universe in several branches (sketch, slices, slice
+    sizes, the join back); reading one small stored table beats recomputing
+    the panel for each of them. This runs a Spark job when called.
+    """
+    return materialize(latest_universe(financials, market_data, companies, year), "peer_universe")
+
+
 def percentiles(
     universe: DataFrame,
     metrics: Sequence[str] = RANKED,
@@ -171,8 +184,12 @@ def comparative_valuation(
     year: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Latest-year statements, metrics, sector, nine percentiles and the composite score."""
-    universe = latest_universe(financials, market_data, companies, year)
+    """Latest-year statements, metrics, sector, nine percentiles and the composite score.
+
+    The universe is stored once before ranking, so this runs a Spark job
+    when called; the returned frame is lazy.
+    """
+    universe = stored_universe(financials, market_data, companies, year)
     return with_scores(with_percentiles(universe, RANKED, buckets=buckets))
 
 

@@ -173,3 +173,17 @@ class AppendTable:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work folder."""
     return f"{work_dir(spark)}/fundlens/{purpose}/{new_run_id()}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared work folder and reads it back.
+
+    An intermediate that several branches of a plan consume (the metrics
+    panel feeds ranks, medians, latest rows and scores) is otherwise
+    recomputed by each branch. The written table cuts the lineage, so a
+    lost executor re-reads files instead of recomputing the panel, and
+    later scans get column pruning and filter pushdown.
+    """
+    path = fresh_folder(df.sparkSession, f"stage/{purpose}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
