@@ -73,7 +73,7 @@ def percentiles(
     metrics: Sequence[str] = RANKED,
     groups: Sequence[str] = ("sector",),
     ids: Sequence[str] = ("ticker",),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """``<m>_pctile`` per id: average-rank percentile of m within its group, NULL for NULL m."""
     groups, ids = list(groups), list(ids)
@@ -83,7 +83,7 @@ def percentiles(
     return to_wide(scored, ids, metrics, "pctile", "_pctile")
 
 
-def with_percentiles(universe: DataFrame, metrics: Sequence[str] = RANKED, groups=("sector",), ids=("ticker",), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def with_percentiles(universe: DataFrame, metrics: Sequence[str] = RANKED, groups=("sector",), ids=("ticker",), buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     wide = percentiles(universe, metrics, groups, ids, buckets)
     return universe.join(wide, list(ids), "left")
 
@@ -101,7 +101,7 @@ def sector_stats(
     universe: DataFrame,
     metrics: Sequence[str] = BENCH,
     groups: Sequence[str] = ("sector",),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """One row per group: ``<m>_mean`` and exact ``<m>_median``, both rounded half-even to 2 dp."""
     groups = list(groups)
@@ -182,7 +182,7 @@ def comparative_valuation(
     market_data: DataFrame,
     companies: DataFrame,
     year: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Latest-year statements, metrics, sector, nine percentiles and the composite score.
 

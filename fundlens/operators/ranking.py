@@ -13,7 +13,8 @@ Instead each group's value range is cut into quantile buckets:
 
 A value's exact count of smaller values in the group is then the bucket
 offset plus its rank in the bucket; the cut points only decide how the work
-is split, never the answer.
+is split, never the answer. The slice count comes from the largest group's
+size, so groups that fit in one task are ranked by a single window.
 """
 
 from __future__ import annotations
@@ -23,23 +24,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Slices per group. A group of n values is ranked in slices of about n / 64
-# rows, spread over all tasks; small groups cost a handful of tiny windows.
-DEFAULT_BUCKETS = 64
+# Rows per slice to aim for: a slice is sorted by one task, so this bounds
+# the largest sort. Groups below it are ranked whole.
+SLICE_ROWS = 2_000_000
+# Cap on slices per group, and the sketch accuracy that places the cuts.
+MAX_BUCKETS = 1024
 SKETCH_ACCURACY = 10000
+# None: choose the slice count from the data (see ``slices_needed``).
+DEFAULT_BUCKETS = None
+
+
+def slices_needed(long: DataFrame, groups: Sequence[str], slice_rows: int = SLICE_ROWS) -> int:
+    """Slices per group so that the largest group's slices stay near ``slice_rows`` rows.
+
+    Runs one small aggregate (a count per group); when every group fits in
+    one slice the ranking needs no cut points at all.
+    """
+    largest = long.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    return int(min(MAX_BUCKETS, max(1, -(-largest // slice_rows))))
 
 
 def exact_ranks(
     long: DataFrame,
     groups: Sequence[str],
     value: str = "value",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Adds ``n`` (non-NULL values in the group), ``lt`` (values smaller) and ``eq`` (values equal).
 
-    ``long`` must hold no NULL in ``value``.
+    ``long`` must hold no NULL in ``value``. ``buckets`` slices each group;
+    None picks the count from the data.
     """
     groups = list(groups)
+    if buckets is None:
+        buckets = slices_needed(long, groups)
+    if buckets <= 1:
+        whole = Window.partitionBy(*groups).orderBy(value)
+        return long.select(
+            *long.columns,
+            F.count(F.lit(1)).over(Window.partitionBy(*groups)).alias("n"),
+            (F.rank().over(whole) - 1).alias("lt"),
+            (
+                F.count(value).over(whole.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+                - F.rank().over(whole)
+                + 1
+            ).alias("eq"),
+        )
     if buckets > 1:
         levels = [i / buckets for i in range(1, buckets)]
         cuts = long.groupBy(*groups).agg(
