@@ -87,6 +87,11 @@ def panel_from_clean(
     )
 
 
+def order_panel(df: DataFrame) -> DataFrame:
+    """Ticker, then fiscal year: the order of exported statements and metrics."""
+    return df.orderBy("ticker", "fiscal_year")
+
+
 def metrics_table(panel: DataFrame) -> DataFrame:
     """The fourteen published metrics columns."""
     return panel.select(*METRICS_TABLE_COLUMNS)

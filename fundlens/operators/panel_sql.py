@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the panel jobs, over views named
+"""Equivalent SQL (DuckDB dialect) for the panel jobs, over views named
 ``companies``, ``financials`` and ``market_data``.
 
 The tests run these next to the Spark jobs and compare the results. Both

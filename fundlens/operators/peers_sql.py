@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the peer analytics, over the three input views."""
+"""Equivalent SQL (DuckDB dialect) for the peer analytics, over the three input views."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality checks and table statistics."""
+"""Equivalent SQL (DuckDB dialect) for the quality checks and table statistics."""
 
 from __future__ import annotations
 

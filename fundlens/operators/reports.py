@@ -36,8 +36,13 @@ def search_companies(companies: DataFrame, text: str = "") -> DataFrame:
     return companies.where(text_match(text))
 
 
+def lookup(df: DataFrame, key: str, values: Sequence) -> DataFrame:
+    """Rows whose ``key`` equals one of ``values`` exactly (a company, a valuation row, a sector)."""
+    return df.where(F.col(key).isin(list(values)))
+
+
 def company_lookup(companies: DataFrame, tickers: Sequence[str]) -> DataFrame:
-    return companies.where(F.col("ticker").isin(list(tickers)))
+    return lookup(companies, "ticker", tickers)
 
 
 def company_history(panel_or_metrics: DataFrame, tickers: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lookups and report tables."""
+"""Equivalent SQL (DuckDB dialect) for the lookups and report tables."""
 
 from __future__ import annotations
 

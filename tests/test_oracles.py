@@ -1,4 +1,4 @@
-"""Every job against its reference SQL in DuckDB, on the small, medium and odd tables."""
+"""Every job against its equivalent SQL in DuckDB, on the small, medium and odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from fundlens import jobs
 from fundlens.operators import panel_sql, peers_sql, quality_sql, reports_sql
 from tests.compare import assert_same_rows, duckdb_result
 
-# (job, reference SQL, key columns used to line rows up)
+# (job, equivalent SQL, key columns used to line rows up)
 CASES = {
     "compute_metrics": (jobs.compute_metrics, panel_sql.COMPUTE_METRICS_SQL, ["ticker", "fiscal_year"]),
     "statement_metric_panel": (jobs.statement_metric_panel, panel_sql.STATEMENT_METRIC_PANEL_SQL, ["ticker", "fiscal_year"]),
@@ -63,7 +63,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_equivalent_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     job, sql, key = CASES[name]
     assert_same_rows(job(spark, data_dir), duckdb_result(data_dir, sql), key)
@@ -72,6 +72,6 @@ def test_matches_reference_sql(spark, request, name, folder):
 @pytest.mark.parametrize(
     "name", ["compute_metrics", "comparative_valuation", "sector_benchmarks", "leaderboard", "peer_percentiles_by_year", "restatement_diffs", "duplicate_keys"]
 )
-def test_matches_reference_sql_medium(spark, sf_medium, name):
+def test_matches_equivalent_sql_medium(spark, sf_medium, name):
     job, sql, key = CASES[name]
     assert_same_rows(job(spark, sf_medium), duckdb_result(sf_medium, sql), key)
