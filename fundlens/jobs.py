@@ -236,6 +236,10 @@ def unquoted_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unquoted_companies(t.companies, t.market_data)
 
 
+def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stale_quotes(read_inputs(spark, data_dir).market_data)
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_counts(read_inputs(spark, data_dir))
 

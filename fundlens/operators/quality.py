@@ -175,6 +175,19 @@ def unquoted_companies(companies: DataFrame, market_data: DataFrame) -> DataFram
     return tickers.join(unique_quotes(market_data).select("ticker"), "ticker", "left_anti")
 
 
+def stale_quotes(market_data: DataFrame) -> DataFrame:
+    """Tickers whose single usable quote is older than the snapshot date, with its age in days.
+
+    The snapshot date is the greatest as_of_date in the table; such quotes
+    still price the multiples, so a steward may want to refresh them.
+    """
+    snapshot = market_data.agg(F.max("as_of_date")).scalar()
+    quotes = unique_quotes(market_data)
+    return quotes.where(F.col("as_of_date") < snapshot).select(
+        "ticker", "as_of_date", F.datediff(snapshot, F.col("as_of_date")).alias("days_behind")
+    )
+
+
 def table_counts(inputs: Inputs) -> DataFrame:
     return _union(
         [

@@ -166,3 +166,12 @@ WITH checks AS (
        AND NOT EXISTS (SELECT 1 FROM companies c WHERE c.ticker = m.ticker))
 )
 SELECT table_name, "check", CAST(violations AS BIGINT) AS violations FROM checks"""
+
+STALE_QUOTES_SQL = """
+WITH quotes AS (
+  SELECT ticker, any_value(as_of_date) AS as_of_date
+  FROM (SELECT DISTINCT ticker, price, market_cap, as_of_date FROM market_data WHERE ticker IS NOT NULL)
+  GROUP BY ticker HAVING count(*) = 1
+)
+SELECT ticker, as_of_date, CAST(date_diff('day', as_of_date, (SELECT max(as_of_date) FROM market_data)) AS INTEGER) AS days_behind
+FROM quotes WHERE as_of_date < (SELECT max(as_of_date) FROM market_data)"""

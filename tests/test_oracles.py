@@ -44,6 +44,7 @@ CASES = {
     "data_quality_report": (jobs.data_quality_report, quality_sql.DATA_QUALITY_REPORT_SQL, ["table_name", "check"]),
     "restatement_diffs": (jobs.restatement_diffs, quality_sql.RESTATEMENT_DIFFS_SQL, ["ticker", "fiscal_year", "column_name"]),
     "unquoted_companies": (jobs.unquoted_companies, quality_sql.UNQUOTED_COMPANIES_SQL, ["ticker"]),
+    "stale_quotes": (jobs.stale_quotes, quality_sql.STALE_QUOTES_SQL, ["ticker"]),
     "table_counts": (jobs.table_counts, quality_sql.TABLE_COUNTS_SQL, ["table_name"]),
     "distinct_counts": (jobs.distinct_counts, quality_sql.DISTINCT_COUNTS_SQL, []),
     "coverage_summary": (jobs.coverage_summary, quality_sql.COVERAGE_SUMMARY_SQL, []),
