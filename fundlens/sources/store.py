@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_MARK_SCHEMA = T.StructType([T.StructField("run_id", T.StringType())])
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -101,7 +103,20 @@ class RunStore:
         self.root = root.rstrip("/")
 
     def begin(self) -> Run:
-        return Run(self, new_run_id())
+        """Starts a run; a start mark lets a later run tell an unfinished attempt from a finished one."""
+        run = Run(self, new_run_id())
+        self._mark("starts", [run.run_id])
+        return run
+
+    def _mark(self, kind: str, run_ids: list[str]) -> None:
+        frame = self.spark.createDataFrame([(r,) for r in run_ids], _MARK_SCHEMA)
+        frame.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{kind}/{new_run_id()}")
+
+    def _marks(self, kind: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_MARK_SCHEMA).json(f"{self.root}/{kind}/*")
+        except AnalysisException:
+            return None
 
     def commits(self) -> DataFrame | None:
         try:
@@ -109,6 +124,26 @@ class RunStore:
         except AnalysisException:
             return None
 
+    def incomplete_runs(self) -> list[str]:
+        """Runs that started but never committed and were not yet discarded.
+
+        With one writer per store these are attempts that stopped part-way.
+        """
+        starts = self._marks("starts")
+        if starts is None:
+            return []
+        done = [f for f in (self.commits(), self._marks("discards")) if f is not None]
+        for finished in done:
+            starts = starts.join(finished.select("run_id").distinct(), "run_id", "left_anti")
+        return sorted(r["run_id"] for r in starts.distinct().collect())
+
+    def discard_incomplete(self) -> list[str]:
+        """Records unfinished attempts as discarded; their folders are never read, and stay untouched."""
+        stopped = self.incomplete_runs()
+        if stopped:
+            self._mark("discards", stopped)
+        return stopped
+
     def current_run(self) -> str | None:
         commits = self.commits()
         if commits is None:

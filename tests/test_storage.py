@@ -133,3 +133,16 @@ def test_dashboard_export_keeps_null_keys_and_order(spark):
     fin = spark.read.json(fin_path).where("ticker = 'A' and fiscal_year = 2025").first()
     assert fin["revenue"] is None
     assert not any(isinstance(v, float) and math.isnan(v) for v in fin.asDict().values())
+
+
+def test_incomplete_runs_are_detected_and_discarded(spark):
+    store = RunStore(spark, fresh_folder(spark, "test_discard"))
+    done = store.begin()
+    done.write("t", spark.range(2))
+    done.commit()
+    stopped = store.begin()
+    stopped.write("t", spark.range(50))
+    assert store.incomplete_runs() == [stopped.run_id]
+    assert store.discard_incomplete() == [stopped.run_id]
+    assert store.incomplete_runs() == []
+    assert store.read("t").count() == 2
