@@ -150,13 +150,16 @@ def sector_medians_approx(universe: DataFrame, metrics: Sequence[str] = BENCH, a
     return universe.select("sector").distinct().join(wide, "sector", "left")
 
 
-def percentiles_approx(universe: DataFrame, metrics: Sequence[str] = RANKED, grid: int = 1000, accuracy: int = 100000) -> DataFrame:
+def percentiles_approx(universe: DataFrame, metrics: Sequence[str] = RANKED, grid: int = 250, accuracy: int = 10000) -> DataFrame:
     """Approximate ``<m>_pctile`` from a per-sector quantile sketch instead of a sort.
 
     Each value's share of smaller and of smaller-or-equal values is read
     off ``grid`` sketch quantiles, so the percentile is within about
-    100 / grid + 100 / accuracy points of the exact one. Equal values get
-    equal percentiles and larger values never get smaller ones.
+    100 / grid + 100 / accuracy points of the exact one (0.41 with the
+    defaults). Equal values get equal percentiles and larger values never
+    get smaller ones. The sketch is a mergeable aggregate, and each value
+    is compared with ``grid`` cut points, so the cost per row is fixed
+    however large a sector grows.
     """
     long = to_long(universe, ["ticker", "sector"], metrics)
     levels = [i / grid for i in range(1, grid)]
