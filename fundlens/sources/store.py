@@ -124,18 +124,22 @@ class RunStore:
         except AnalysisException:
             return None
 
+    def _commit_records(self) -> list:
+        """Every commit record; a few rows per run, read in one small job."""
+        commits = self.commits()
+        return commits.collect() if commits is not None else []
+
+    def _run_ids(self, kind: str) -> set[str]:
+        marks = self._marks(kind)
+        return {r["run_id"] for r in marks.collect()} if marks is not None else set()
+
     def incomplete_runs(self) -> list[str]:
         """Runs that started but never committed and were not yet discarded.
 
         With one writer per store these are attempts that stopped part-way.
         """
-        starts = self._marks("starts")
-        if starts is None:
-            return []
-        done = [f for f in (self.commits(), self._marks("discards")) if f is not None]
-        for finished in done:
-            starts = starts.join(finished.select("run_id").distinct(), "run_id", "left_anti")
-        return sorted(r["run_id"] for r in starts.distinct().collect())
+        finished = {r["run_id"] for r in self._commit_records()} | self._run_ids("discards")
+        return sorted(self._run_ids("starts") - finished)
 
     def discard_incomplete(self) -> list[str]:
         """Records unfinished attempts as discarded; their folders are never read, and stay untouched."""
@@ -145,28 +149,34 @@ class RunStore:
         return stopped
 
     def current_run(self) -> str | None:
-        commits = self.commits()
-        if commits is None:
-            return None
-        row = commits.agg(F.max("run_id").alias("run_id")).first()
-        return row["run_id"] if row else None
+        records = self._commit_records()
+        return max(r["run_id"] for r in records) if records else None
+
+    def datasets(self, run_id: str | None = None) -> dict[str, tuple[str, str]]:
+        """{dataset: (path, format)} of a committed run (default: the current one)."""
+        records = self._commit_records()
+        if run_id is None and records:
+            run_id = max(r["run_id"] for r in records)
+        chosen = {r["dataset"]: (r["path"], r["format"]) for r in records if r["run_id"] == run_id}
+        if not chosen:
+            raise FileNotFoundError(f"no committed run under {self.root}")
+        return chosen
 
     def manifest(self, run_id: str | None = None) -> DataFrame:
-        """The committed datasets of a run (default: the current one)."""
-        run_id = run_id or self.current_run()
-        if run_id is None:
-            raise FileNotFoundError(f"no committed run under {self.root}")
-        return self.commits().where(F.col("run_id") == run_id)
+        """The committed datasets of a run (default: the current one), as a DataFrame."""
+        rows = [(run_id or "", n, p, f, None) for n, (p, f) in self.datasets(run_id).items()]
+        return self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
 
     def read(self, dataset: str, schema: T.StructType | None = None) -> DataFrame:
         """Reads a dataset of the current run."""
-        row = self.manifest().where(F.col("dataset") == dataset).first()
-        if row is None:
+        found = self.datasets().get(dataset)
+        if found is None:
             raise FileNotFoundError(f"dataset {dataset} is not in the current run of {self.root}")
-        reader = self.spark.read.format(row["format"])
+        path, fmt = found
+        reader = self.spark.read.format(fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(row["path"])
+        return reader.load(path)
 
 
 class AppendTable:
@@ -182,11 +192,9 @@ class AppendTable:
         self.schema = schema
 
     def batches(self) -> list[tuple[str, str, str]]:
-        run_id = self.store.current_run()
-        if run_id is None:
+        if self.store.current_run() is None:
             return []
-        rows = self.store.manifest(run_id).orderBy("dataset").collect()
-        return [(r["dataset"], r["path"], r["format"]) for r in rows]
+        return sorted((name, path, fmt) for name, (path, fmt) in self.store.datasets().items())
 
     def read(self) -> DataFrame:
         paths = [p for _, p, _ in self.batches()]
