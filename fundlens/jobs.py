@@ -231,6 +231,10 @@ def restatement_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.restatement_diffs(read_inputs(spark, data_dir).financials)
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.restatement_impact(read_inputs(spark, data_dir).financials)
+
+
 def unquoted_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_inputs(spark, data_dir)
     return quality.unquoted_companies(t.companies, t.market_data)

@@ -169,6 +169,38 @@ def restatement_diffs(financials: DataFrame) -> DataFrame:
     )
 
 
+def restatement_impact(financials: DataFrame) -> DataFrame:
+    """For keys delivered in differing versions: how far each yearly ratio moves between them.
+
+    One row per (ticker, fiscal_year, metric) whose value is not the same in
+    every version (NULL counts as its own value): the number of versions, the
+    least and greatest value, and whether some version gives NULL. Only
+    same-year ratios are shown; growth and multiples also depend on other rows.
+    """
+    from fundlens.functions import metrics as M
+
+    conformed = financials.select(
+        "ticker", "fiscal_year", *[finite_or_null(F.col(c)).alias(c) for c in AMOUNT_COLUMNS]
+    ).where(F.col("ticker").isNotNull() & F.col("fiscal_year").isNotNull())
+    versions = conformed.distinct().select("ticker", "fiscal_year", *[fn().alias(n) for n, fn in M.YEARLY.items()])
+    names = list(M.YEARLY)
+    per_key = versions.groupBy("ticker", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("versions"),
+        *[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("present")).alias(c) for c in names],
+    ).where(F.col("versions") >= 2)
+    long = per_key.unpivot(["ticker", "fiscal_year", "versions"], names, "metric", "s")
+    moves = (F.col("s.lo") != F.col("s.hi")) | ((F.col("s.present") > 0) & (F.col("s.present") < F.col("versions")))
+    return long.where(moves).select(
+        "ticker",
+        "fiscal_year",
+        "metric",
+        F.col("versions").cast("bigint").alias("versions"),
+        F.col("s.lo").alias("min_value"),
+        F.col("s.hi").alias("max_value"),
+        (F.col("s.present") < F.col("versions")).alias("has_null"),
+    )
+
+
 def unquoted_companies(companies: DataFrame, market_data: DataFrame) -> DataFrame:
     """Distinct company tickers without exactly one distinct quote row."""
     tickers = companies.select("ticker").where(F.col("ticker").isNotNull()).distinct()

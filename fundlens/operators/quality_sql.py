@@ -175,3 +175,34 @@ WITH quotes AS (
 )
 SELECT ticker, as_of_date, CAST(date_diff('day', as_of_date, (SELECT max(as_of_date) FROM market_data)) AS INTEGER) AS days_behind
 FROM quotes WHERE as_of_date < (SELECT max(as_of_date) FROM market_data)"""
+
+_RATIOS = {
+    "ebitda_margin": "ebitda / nullif(revenue, 0) * 100",
+    "net_margin": "net_income / nullif(revenue, 0) * 100",
+    "roe": "net_income / nullif(total_equity, 0) * 100",
+    "roa": "net_income / nullif(total_assets, 0) * 100",
+    "debt_to_equity": "total_debt / nullif(total_equity, 0)",
+    "current_ratio": "current_assets / nullif(current_liabilities, 0)",
+    "fcf": "operating_cash_flow - capex",
+}
+_IMPACT_ROWS = "\nUNION ALL\n".join(
+    f"""SELECT ticker, fiscal_year, '{m}' AS metric, count(*) AS versions, min({m}) AS min_value,
+  max({m}) AS max_value, count({m}) < count(*) AS has_null,
+  count(DISTINCT coalesce(CAST({m} AS VARCHAR), '<null>')) > 1 AS moves
+FROM ratios GROUP BY ticker, fiscal_year"""
+    for m in _RATIOS
+)
+
+RESTATEMENT_IMPACT_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT ticker, fiscal_year, {_FINITE}
+  FROM financials WHERE ticker IS NOT NULL AND fiscal_year IS NOT NULL
+),
+ratios AS (
+  SELECT ticker, fiscal_year, {", ".join(f"{e} AS {m}" for m, e in _RATIOS.items())} FROM versions
+),
+per_metric AS (
+{_IMPACT_ROWS}
+)
+SELECT ticker, fiscal_year, metric, CAST(versions AS BIGINT) AS versions, min_value, max_value, has_null
+FROM per_metric WHERE versions >= 2 AND moves"""

@@ -43,6 +43,7 @@ CASES = {
     "orphan_rows": (jobs.orphan_rows, quality_sql.ORPHAN_ROWS_SQL, ["table_name", "ticker", "fiscal_year"]),
     "data_quality_report": (jobs.data_quality_report, quality_sql.DATA_QUALITY_REPORT_SQL, ["table_name", "check"]),
     "restatement_diffs": (jobs.restatement_diffs, quality_sql.RESTATEMENT_DIFFS_SQL, ["ticker", "fiscal_year", "column_name"]),
+    "restatement_impact": (jobs.restatement_impact, quality_sql.RESTATEMENT_IMPACT_SQL, ["ticker", "fiscal_year", "metric"]),
     "unquoted_companies": (jobs.unquoted_companies, quality_sql.UNQUOTED_COMPANIES_SQL, ["ticker"]),
     "stale_quotes": (jobs.stale_quotes, quality_sql.STALE_QUOTES_SQL, ["ticker"]),
     "table_counts": (jobs.table_counts, quality_sql.TABLE_COUNTS_SQL, ["table_name"]),
