@@ -148,3 +148,12 @@ FROM universe u JOIN means ON means.sector = u.sector AND means.fiscal_year = u.
 
 COVERAGE_BY_SECTOR_YEAR_SQL = _ALL_YEARS + """
 SELECT sector, fiscal_year, count(*) AS companies FROM universe GROUP BY sector, fiscal_year"""
+
+# Records per exported dataset: the inputs as given, and the rows of the
+# metrics, benchmark and valuation tables.
+EXPORT_COUNTS_SQL = with_ctes(CLEAN_STATEMENTS_CTE, QUOTES_CTE, panel_cte(), SECTORS_CTE, universe_cte()) + """
+SELECT 'companies' AS dataset, CAST((SELECT count(*) FROM companies) AS BIGINT) AS records
+UNION ALL SELECT 'financials', (SELECT count(*) FROM financials)
+UNION ALL SELECT 'metrics', (SELECT count(*) FROM panel)
+UNION ALL SELECT 'sector_benchmarks', (SELECT count(DISTINCT sector) FROM universe)
+UNION ALL SELECT 'comparative_valuation', (SELECT count(*) FROM universe)"""

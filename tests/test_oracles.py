@@ -60,6 +60,8 @@ CASES = {
     "peer_comparison": (jobs.peer_comparison, reports_sql.PEER_COMPARISON_SQL, ["ticker", "position"]),
     "valuation_ledger": (jobs.valuation_ledger, reports_sql.VALUATION_LEDGER_SQL, ["ticker"]),
     "valuation_map": (jobs.valuation_map, reports_sql.VALUATION_MAP_SQL, ["ticker"]),
+    "dashboard_export": (jobs.dashboard_export, peers_sql.EXPORT_COUNTS_SQL, ["dataset"]),
+    "full_refresh_run": (jobs.full_refresh_run, peers_sql.EXPORT_COUNTS_SQL, ["dataset"]),
 }
 
 
