@@ -184,6 +184,11 @@ def peer_percentiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sector_trend_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per sector and year, the k companies whose mean within-year percentile rose most."""
+    return peers.trend_leaders(peer_percentiles_by_year(spark, data_dir), GAP_METRICS, k)
+
+
 def peer_gap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     universe = _all_years_universe(spark, data_dir)
     return peers.peer_gaps(universe, GAP_METRICS)

@@ -137,6 +137,30 @@ def peer_gaps(universe: DataFrame, metrics: Sequence[str], groups: Sequence[str]
     )
 
 
+def trend_leaders(yearly: DataFrame, metrics: Sequence[str], k: int) -> DataFrame:
+    """The k companies per (sector, fiscal_year) whose standing rose most since their previous year.
+
+    ``yearly`` holds one row per company-year with ``<m>_pctile`` columns
+    ranked within (sector, fiscal_year). Standing is the mean of the
+    non-NULL percentiles; the change compares it with the company's
+    previous row (gaps bridged). Rows without a change are left out; ties
+    fall by ticker. The lag runs per ticker and the top k per group is a
+    group limit, so neither step gathers a sector in one task.
+    """
+    standing = row_mean([f"{m}_pctile" for m in metrics])
+    by_ticker = Window.partitionBy("ticker").orderBy("fiscal_year")
+    changes = yearly.select("ticker", "fiscal_year", "sector", standing.alias("standing")).withColumn(
+        "change", F.col("standing") - F.lag("standing").over(by_ticker)
+    )
+    in_group = Window.partitionBy("sector", "fiscal_year").orderBy(F.col("change").desc(), F.col("ticker"))
+    return (
+        changes.where(F.col("change").isNotNull())
+        .withColumn("position", F.row_number().over(in_group))
+        .where(F.col("position") <= int(k))
+        .select("sector", "fiscal_year", "position", "ticker", "standing", "change")
+    )
+
+
 def sector_medians_approx(universe: DataFrame, metrics: Sequence[str] = BENCH, accuracy: int = 10000) -> DataFrame:
     """Approximate medians from mergeable sketches; rank error at most n / accuracy.
 

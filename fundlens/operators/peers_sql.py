@@ -157,3 +157,22 @@ UNION ALL SELECT 'financials', (SELECT count(*) FROM financials)
 UNION ALL SELECT 'metrics', (SELECT count(*) FROM panel)
 UNION ALL SELECT 'sector_benchmarks', (SELECT count(DISTINCT sector) FROM universe)
 UNION ALL SELECT 'comparative_valuation', (SELECT count(*) FROM universe)"""
+
+_STANDING = row_mean([f"{m}_pctile" for m in GAP_METRICS])
+
+SECTOR_TREND_LEADERS_SQL = _ALL_YEARS + f"""
+, yearly AS (
+  SELECT ticker, fiscal_year, sector,
+    {", ".join(pctile(m, "sector, fiscal_year") for m in GAP_METRICS)}
+  FROM universe
+),
+standing AS (
+  SELECT ticker, fiscal_year, sector, {_STANDING} AS standing FROM yearly
+),
+changes AS (
+  SELECT *, standing - lag(standing) OVER (PARTITION BY ticker ORDER BY fiscal_year) AS change FROM standing
+)
+SELECT sector, fiscal_year, CAST(position AS INTEGER) AS position, ticker, standing, change FROM (
+  SELECT *, row_number() OVER (PARTITION BY sector, fiscal_year ORDER BY change DESC, ticker) AS position
+  FROM changes WHERE change IS NOT NULL
+) WHERE position <= 5"""

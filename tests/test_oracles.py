@@ -37,6 +37,7 @@ CASES = {
     "sector_benchmarks_by_year": (jobs.sector_benchmarks_by_year, peers_sql.SECTOR_BENCHMARKS_BY_YEAR_SQL, ["sector", "fiscal_year"]),
     "peer_percentiles_by_year": (jobs.peer_percentiles_by_year, peers_sql.PEER_PERCENTILES_BY_YEAR_SQL, ["ticker", "fiscal_year"]),
     "peer_gap_history": (jobs.peer_gap_history, peers_sql.PEER_GAP_HISTORY_SQL, ["ticker", "fiscal_year"]),
+    "sector_trend_leaders": (jobs.sector_trend_leaders, peers_sql.SECTOR_TREND_LEADERS_SQL, ["sector", "fiscal_year", "position"]),
     "coverage_by_sector_year": (jobs.coverage_by_sector_year, peers_sql.COVERAGE_BY_SECTOR_YEAR_SQL, ["sector", "fiscal_year"]),
     "duplicate_keys": (jobs.duplicate_keys, quality_sql.DUPLICATE_KEYS_SQL, ["table_name", "ticker", "fiscal_year"]),
     "null_violations": (jobs.null_violations, quality_sql.NULL_VIOLATIONS_SQL, ["table_name", "column_name"]),
