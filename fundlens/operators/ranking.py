@@ -75,9 +75,7 @@ def exact_ranks(
         cuts = long.groupBy(*groups).agg(
             F.percentile_approx(value, levels, SKETCH_ACCURACY).alias("_cuts")
         )
-        keyed = long.join(cuts, groups).withColumn(
-            "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value)))
-        ).drop("_cuts")
+        keyed = long.join(cuts, groups).withColumn("_bucket", count_below("_cuts", F.col(value))).drop("_cuts")
     else:
         keyed = long.withColumn("_bucket", F.lit(0))
     slice_cols = groups + ["_bucket"]
@@ -102,6 +100,24 @@ def exact_ranks(
     )
 
 
+# Cut points per block of the two-level search in ``count_below``.
+_BLOCK = 32
+
+
+def count_below(sorted_values: str, x: Column) -> Column:
+    """Number of entries of a sorted array smaller than ``x``, in about 2 * sqrt(n) comparisons.
+
+    Every ``_BLOCK``-th entry is compared first; if j of them are smaller,
+    the first j blocks lie wholly below ``x`` and only the next block needs
+    a closer look.
+    """
+    arr = F.col(sorted_values)
+    block_ends = F.filter(arr, lambda v, i: i % _BLOCK == _BLOCK - 1)
+    full_blocks = F.size(F.filter(block_ends, lambda v: v < x))
+    candidates = F.slice(arr, full_blocks * _BLOCK + 1, _BLOCK)
+    return full_blocks * _BLOCK + F.size(F.filter(candidates, lambda v: v < x))
+
+
 def average_rank_percentile() -> Column:
     """(lt + (eq + 1) / 2) / n * 100: ties share their average rank, values lie in (0, 100]."""
     both_ends = (F.col("lt") * 2 + F.col("eq") + 1).cast("double")

@@ -111,3 +111,30 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(map(tuple, peers.with_percentiles(df, ["roe", "pe_ratio"]).collect()))
     b = sorted(map(tuple, peers.with_percentiles(df.repartition(7, "ticker"), ["roe", "pe_ratio"]).collect()))
     assert a == b
+
+
+def test_count_below_matches_a_full_scan(spark):
+    from pyspark.sql import functions as F
+
+    from fundlens.operators.ranking import count_below
+
+    rng = random.Random(4)
+    rows = []
+    for _ in range(60):
+        cuts = sorted(float(rng.randint(0, 40)) for _ in range(rng.randint(0, 150)))
+        rows.append((cuts, float(rng.randint(-2, 42))))
+    df = spark.createDataFrame(rows, "cuts array<double>, x double")
+    got = df.select(count_below("cuts", F.col("x")).alias("n"), "cuts", "x").collect()
+    for r in got:
+        assert r["n"] == sum(c < r["x"] for c in r["cuts"])
+
+
+@pytest.mark.parametrize("buckets", [100, 200])
+def test_percentiles_with_many_slices(spark, buckets):
+    pdf = _random_universe(9)
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "ticker string, sector string, roe double, pe_ratio double")
+    got = {r["ticker"]: r.asDict() for r in peers.percentiles(df, ["roe", "pe_ratio"], buckets=buckets).collect()}
+    for metric in ("roe", "pe_ratio"):
+        for t, e in _brute_percentiles(pdf, metric).items():
+            g = got.get(t, {}).get(f"{metric}_pctile")
+            assert (g is None and e is None) or g == pytest.approx(e, abs=1e-12), (t, metric, g, e)
