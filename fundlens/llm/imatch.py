@@ -22,28 +22,44 @@ from pyspark.sql import functions as F
 from fundlens.llm.words import mix, slices, split_words
 
 #: Shares of the lexicon that thinned lexicons keep; of each there are ``_COPIES`` random ones.
-_RATES = tuple(0.5 * 0.45**k for k in range(8))
-_COPIES = 12
+_RATES = tuple(0.5 * 0.35**k for k in range(6))
+_COPIES = 10
+_TERM_BITS, _BEGUN_BITS = 48, 21
 _FLUSH = 1_000_000
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Hashes of the terms within the band, sorted."""
+    """The terms within the band, sorted, and a table of their first bits that rules most others out."""
 
     terms: np.ndarray
+    begun: np.ndarray
 
+    @classmethod
+    def of(cls, terms: np.ndarray) -> Lexicon:
+        begun = np.zeros(1 << _BEGUN_BITS, bool)
+        begun[terms >> np.uint64(_TERM_BITS - _BEGUN_BITS)] = True
+        return cls(np.sort(terms), begun)
 
-def _distinct_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct terms, sorted: text numbers and term hashes."""
+    def holds(self, terms: np.ndarray) -> np.ndarray:
+        found = self.begun[terms >> np.uint64(_TERM_BITS - _BEGUN_BITS)]
+        likely = terms[found]
+        if len(likely):
+            found[found] = self.terms[np.minimum(np.searchsorted(self.terms, likely), len(self.terms) - 1)] == likely
+        return found
+
+
+def _distinct(text: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each text, sorted. Text numbers and terms share one 64-bit key, which sorts fast."""
+    keys = np.sort((text.astype(np.uint64) << np.uint64(_TERM_BITS)) | terms)
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+    return (keys >> np.uint64(_TERM_BITS)).astype(np.int64), keys & np.uint64(2**_TERM_BITS - 1)
+
+
+def _terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and the term of every word; a term is a 48-bit hash."""
     words = split_words(texts)
-    terms = words.hashes()
-    order = np.argsort(terms)
-    order = order[np.argsort(words.text[order], kind="stable")]
-    text, terms = words.text[order], terms[order]
-    new = np.ones(len(terms), bool)
-    new[1:] = (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])
-    return text[new], terms[new]
+    return words.text, words.hashes() >> np.uint64(64 - _TERM_BITS)
 
 
 def document_frequencies(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -64,7 +80,7 @@ def document_frequencies(df: DataFrame, text_col: str = "text") -> DataFrame:
 
         for rows in batches:
             for run in slices(rows.column(0).to_pylist()):
-                held.append(np.unique(_distinct_terms(run)[1], return_counts=True))
+                held.append(np.unique(_distinct(*_terms(run))[1], return_counts=True))
                 if sum(len(x) for x, _ in held) > _FLUSH:
                     held = [merged()]
                     if len(held[0][0]) > _FLUSH // 2:
@@ -84,19 +100,18 @@ def learn_lexicon(df: DataFrame, text_col: str = "text", rarest: float = 0.001,
     """
     n = df.count()
     found = document_frequencies(df, text_col).where(F.col("n_docs").between(rarest * n, max(commonest * n, 1.0)))
-    return Lexicon(np.sort(found.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64)))
+    return Lexicon.of(found.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 
 def fingerprints(lexicon: Lexicon, texts: list[str | None]) -> list[str]:
     """One hash of four hexadecimal digits for each thinned lexicon; zeros where it has no term of the text."""
     found = []
     for run in slices(texts):
-        text, terms = _distinct_terms(run)
-        at = np.minimum(np.searchsorted(lexicon.terms, terms), max(0, len(lexicon.terms) - 1))
-        banded = lexicon.terms[at] == terms if len(lexicon.terms) else np.zeros(len(terms), bool)
+        text, terms = _terms(run)
+        banded = lexicon.holds(terms)
         # A text without any term of the band is known by all its terms.
         banded |= np.bincount(text[banded], minlength=len(run))[text] == 0
-        text, terms = text[banded], terms[banded]
+        text, terms = _distinct(text[banded], terms[banded])
         hashes = np.zeros((len(run), len(_RATES), _COPIES), dtype=">u2")
         for copy in range(_COPIES):
             drawn = mix(terms ^ np.uint64((copy + 1) * 0x9E3779B97F4A7C15 % 2**64))

@@ -15,6 +15,7 @@ import numpy as np
 
 #: Characters handled at once; bounds the memory of a Python worker. A longer text is a slice of its own.
 SLICE_CHARS = 3_000_000
+SLICE_TEXTS = 50_000
 
 
 @cache
@@ -97,12 +98,12 @@ def split_words(texts: list[str], letters_only: bool = False) -> Words:
 
 
 def slices(texts: list[str | None], limit: int = SLICE_CHARS) -> Iterator[list[str]]:
-    """Cuts a list of texts into runs of about ``limit`` characters; a missing text is an empty one."""
+    """Cuts a list of texts into runs of about ``limit`` characters and at most ``SLICE_TEXTS`` texts; a missing text is an empty one."""
     run: list[str] = []
     size = 0
     for text in texts:
         text = text or ""
-        if run and size + len(text) > limit:
+        if run and (size + len(text) > limit or len(run) == SLICE_TEXTS):
             yield run
             run, size = [], 0
         run.append(text)
