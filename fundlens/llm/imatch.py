@@ -11,7 +11,7 @@ so the share of equal hashes tells how alike two texts are, for short texts
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ from fundlens.llm.words import mix, slices, split_words
 _RATES = tuple(0.5 * 0.35**k for k in range(6))
 _COPIES = 10
 _TERM_BITS, _BEGUN_BITS = 48, 21
+_SLICE_CHARS = 1_000_000
 _FLUSH = 1_000_000
 
 
@@ -103,10 +104,10 @@ def learn_lexicon(df: DataFrame, text_col: str = "text", rarest: float = 0.001,
     return Lexicon.of(found.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 
-def fingerprints(lexicon: Lexicon, texts: list[str | None]) -> list[str]:
+def fingerprints(lexicon: Lexicon, texts: Iterable[str | None]) -> list[str]:
     """One hash of four hexadecimal digits for each thinned lexicon; zeros where it has no term of the text."""
     found = []
-    for run in slices(texts):
+    for run in slices(texts, _SLICE_CHARS):
         text, terms = _terms(run)
         banded = lexicon.holds(terms)
         # A text without any term of the band is known by all its terms.
@@ -136,7 +137,7 @@ def fingerprint_of(lexicon: Lexicon, text: Column | str) -> Column:
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(fingerprints(lexicon, batch.to_pylist()), pa.string())
+            yield pa.array(fingerprints(lexicon, (text.as_py() for text in batch)), pa.string())
 
     return F.arrow_udf(compute, "string").asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 

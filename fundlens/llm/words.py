@@ -7,7 +7,7 @@ folded one character at a time, so positions stay those of the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -97,8 +97,8 @@ def split_words(texts: list[str], letters_only: bool = False) -> Words:
     return Words(len(texts), codes, start, end, np.searchsorted(begins, start, side="right") - 1)
 
 
-def slices(texts: list[str | None], limit: int = SLICE_CHARS) -> Iterator[list[str]]:
-    """Cuts a list of texts into runs of about ``limit`` characters and at most ``SLICE_TEXTS`` texts; a missing text is an empty one."""
+def slices(texts: Iterable[str | None], limit: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """Cuts texts into runs of about ``limit`` characters and at most ``SLICE_TEXTS`` texts; a missing text is an empty one."""
     run: list[str] = []
     size = 0
     for text in texts:
