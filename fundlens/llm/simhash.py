@@ -119,7 +119,7 @@ def plan_probes(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int]
     """
     share = np.diag(both) / max(n, 1)
     best: tuple[float, list[tuple[list[int], int]]] = (float("inf"), [])
-    for parts in range(2, distance + 2):
+    for parts in range(1, distance + 2):
         groups = partition_bits(n, both, parts)
         cost = []
         for group in groups:
