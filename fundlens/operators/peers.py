@@ -19,7 +19,6 @@ from fundlens.operators.cleaning import clean_statements, company_sectors, uniqu
 from fundlens.operators.panel import metrics_panel, target_year
 from fundlens.operators.ordering import with_global_position
 from fundlens.operators.ranking import (
-    DEFAULT_BUCKETS,
     average_rank_percentile,
     exact_ranks,
     middle_value_stats,
@@ -73,18 +72,17 @@ def percentiles(
     metrics: Sequence[str] = RANKED,
     groups: Sequence[str] = ("sector",),
     ids: Sequence[str] = ("ticker",),
-    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """``<m>_pctile`` per id: average-rank percentile of m within its group, NULL for NULL m."""
     groups, ids = list(groups), list(ids)
     long = to_long(universe, ids + groups, metrics)
-    ranked = exact_ranks(long, groups + ["metric"], buckets=buckets)
+    ranked = exact_ranks(long, groups + ["metric"])
     scored = ranked.select(*ids, "metric", average_rank_percentile().alias("pctile"))
     return to_wide(scored, ids, metrics, "pctile", "_pctile")
 
 
-def with_percentiles(universe: DataFrame, metrics: Sequence[str] = RANKED, groups=("sector",), ids=("ticker",), buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
-    wide = percentiles(universe, metrics, groups, ids, buckets)
+def with_percentiles(universe: DataFrame, metrics: Sequence[str] = RANKED, groups=("sector",), ids=("ticker",)) -> DataFrame:
+    wide = percentiles(universe, metrics, groups, ids)
     return universe.join(wide, list(ids), "left")
 
 
@@ -101,12 +99,11 @@ def sector_stats(
     universe: DataFrame,
     metrics: Sequence[str] = BENCH,
     groups: Sequence[str] = ("sector",),
-    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """One row per group: ``<m>_mean`` and exact ``<m>_median``, both rounded half-even to 2 dp."""
     groups = list(groups)
     long = to_long(universe, groups, metrics)
-    ranked = exact_ranks(long, groups + ["metric"], buckets=buckets)
+    ranked = exact_ranks(long, groups + ["metric"])
     stats = middle_value_stats(ranked, groups + ["metric"])
     wide = stats.groupBy(*groups).agg(
         *[
@@ -209,7 +206,6 @@ def comparative_valuation(
     market_data: DataFrame,
     companies: DataFrame,
     year: int | None = None,
-    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Latest-year statements, metrics, sector, nine percentiles and the composite score.
 
@@ -217,7 +213,7 @@ def comparative_valuation(
     when called; the returned frame is lazy.
     """
     universe = stored_universe(financials, market_data, companies, year)
-    return with_scores(with_percentiles(universe, RANKED, buckets=buckets))
+    return with_scores(with_percentiles(universe, RANKED))
 
 
 def valuation_columns(scored: DataFrame) -> DataFrame:
@@ -247,9 +243,8 @@ def leaderboard(scores: DataFrame) -> DataFrame:
     share of the rows.
     """
     board = scores.select("ticker", "sector", "composite_score")
-    return with_global_position(board, leaderboard_order(), "position").select(
-        "position", "ticker", "sector", "composite_score"
-    )
+    placed = with_global_position(board, leaderboard_order(), "position")
+    return placed.select("position", "ticker", "sector", "composite_score").orderBy("position")
 
 
 def leaderboard_top_k(scores: DataFrame, k: int) -> DataFrame:
@@ -297,4 +292,5 @@ def valuation_ledger(scored: DataFrame, companies: DataFrame) -> DataFrame:
             bar_share("quality_score").alias("quality_bar"),
             bar_share("richness_score").alias("richness_bar"),
         )
+        .orderBy("position")
     )

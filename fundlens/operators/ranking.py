@@ -3,18 +3,13 @@
 Peer groups are sectors, and one sector can hold a third of all companies.
 A window partitioned by sector would sort that sector in a single task, and
 an exact ``median`` would buffer all of its values in one aggregation buffer.
-Instead each group's value range is cut into quantile buckets:
-
-1. ``percentile_approx`` (a mergeable sketch with a map-side step) gives
-   ``buckets - 1`` cut points per group;
-2. every value goes to the bucket of its range, so equal values always share
-   a bucket, and a window partitioned by (group, bucket) ranks each slice;
-3. bucket sizes, summed in bucket order, give each bucket's offset.
-
-A value's exact count of smaller values in the group is then the bucket
-offset plus its rank in the bucket; the cut points only decide how the work
-is split, never the answer. The slice count comes from the largest group's
-size, so groups that fit in one task are ranked by a single window.
+Instead values are ranked wherever they are:
+
+1. rows are counted per (group, value), before anything is shuffled, so a
+   value that half of the rows share is one row from then on;
+2. those counts are sorted by range, which cuts any group over as many tasks
+   as its values need, and each task adds up its own counts;
+3. what stands in earlier tasks, one sum per group and task, is added.
 """
 
 from __future__ import annotations
@@ -24,80 +19,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per slice to aim for: a slice is sorted by one task, so this bounds
-# the largest sort. Groups below it are ranked whole.
-SLICE_ROWS = 2_000_000
-# Cap on slices per group, and the sketch accuracy that places the cuts.
-MAX_BUCKETS = 1024
-SKETCH_ACCURACY = 10000
-# None: choose the slice count from the data (see ``slices_needed``).
-DEFAULT_BUCKETS = None
+from fundlens.sources.store import materialize
 
 
-def slices_needed(long: DataFrame, groups: Sequence[str], slice_rows: int = SLICE_ROWS) -> int:
-    """Slices per group so that the largest group's slices stay near ``slice_rows`` rows.
+def value_ranks(long: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
+    """One row per distinct value of a group: ``n`` (values in the group), ``lt`` (smaller ones) and ``eq`` (equal ones).
 
-    Runs one small aggregate (a count per group); when every group fits in
-    one slice the ranking needs no cut points at all.
-    """
-    largest = long.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    return int(min(MAX_BUCKETS, max(1, -(-largest // slice_rows))))
-
-
-def exact_ranks(
-    long: DataFrame,
-    groups: Sequence[str],
-    value: str = "value",
-    buckets: int | None = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Adds ``n`` (non-NULL values in the group), ``lt`` (values smaller) and ``eq`` (values equal).
-
-    ``long`` must hold no NULL in ``value``. ``buckets`` slices each group;
-    None picks the count from the data.
+    ``long`` must hold no NULL in ``value``. The sorted counts are stored
+    once, so sums and rows come from the same ranges even if a task is
+    retried; this runs a Spark job when called.
     """
     groups = list(groups)
-    if buckets is None:
-        buckets = slices_needed(long, groups)
-    if buckets <= 1:
-        whole = Window.partitionBy(*groups).orderBy(value)
-        return long.select(
-            *long.columns,
-            F.count(F.lit(1)).over(Window.partitionBy(*groups)).alias("n"),
-            (F.rank().over(whole) - 1).alias("lt"),
-            (
-                F.count(value).over(whole.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-                - F.rank().over(whole)
-                + 1
-            ).alias("eq"),
-        )
-    if buckets > 1:
-        levels = [i / buckets for i in range(1, buckets)]
-        cuts = long.groupBy(*groups).agg(
-            F.percentile_approx(value, levels, SKETCH_ACCURACY).alias("_cuts")
-        )
-        keyed = long.join(cuts, groups).withColumn("_bucket", count_below("_cuts", F.col(value))).drop("_cuts")
-    else:
-        keyed = long.withColumn("_bucket", F.lit(0))
-    slice_cols = groups + ["_bucket"]
-    in_slice = Window.partitionBy(*slice_cols).orderBy(value)
-    ranked = keyed.select(
-        "*",
-        (F.rank().over(in_slice) - 1).alias("_lt"),
-        F.count(value).over(in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_le"),
-    )
-    sizes = keyed.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *slice_cols,
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+    counted = long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("eq"))
+    ranges = materialize(counted.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()), "value_ranges")
+    own = Window.partitionBy(*groups, "_range")
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy(*groups, "_range").agg(F.sum("eq").alias("_size")).select(
+        *[F.col(g).alias(f"_{g}") for g in groups],
+        F.col("_range").alias("_of"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
         F.sum("_size").over(Window.partitionBy(*groups)).alias("n"),
     )
-    return ranked.join(offsets, slice_cols).select(
-        *[c for c in long.columns],
-        "n",
-        (F.col("_offset") + F.col("_lt")).alias("lt"),
-        (F.col("_le") - F.col("_lt")).alias("eq"),
-    )
+    within = F.sum("eq").over(own.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("eq")
+    same = F.col("_range") == F.col("_of")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    return ranges.withColumn("_within", within).join(sums, same).select(*groups, value, "n", (F.col("_before") + F.col("_within")).alias("lt"), "eq")
+
+
+def exact_ranks(long: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
+    """Adds ``n``, ``lt`` and ``eq`` of :func:`value_ranks` to every row of ``long``."""
+    ranks = value_ranks(long, groups, value)
+    keys = [*groups, value]
+    same = F.lit(True)
+    for k in keys:
+        ranks = ranks.withColumnRenamed(k, f"_{k}")
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return long.join(ranks, same).select(*long.columns, "n", "lt", "eq")
 
 
 # Cut points per block of the two-level search in ``count_below``.

@@ -34,7 +34,6 @@ READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "nullValue": _NO_NULL_TEXT,
     "emptyValue": "",
@@ -47,19 +46,39 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a folder, grouped by their first line, in order of path."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect()
+    groups: dict[str, list[str]] = {}
+    for row in first:
+        groups.setdefault(row["header"], []).append(row["file"])
+    return list(groups.values())
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, named by the header; only an empty unquoted field is NULL.
+def csv_texts(spark: SparkSession, path: str, table: str) -> list[DataFrame]:
+    """Every field as text, one frame for each header found in the folder; only an empty unquoted field is NULL.
 
     A string schema built from the header keeps the reader from inferring
-    anything; NULL markers are mapped after reading.
+    anything. Names of companies may hold line breaks; the files of other
+    tables have one row per line, so large ones are read by many tasks.
     """
-    names = _header(spark, path)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    options = READ_OPTIONS | {"multiLine": str(table == "companies").lower()}
+    frames = []
+    for files in _by_header(spark, path) or [[path]]:
+        names = spark.read.options(**options).csv(files[0]).columns
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        frames.append(spark.read.options(**options).schema(schema).csv(files))
+    return frames
+
+
+def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The frames of :func:`csv_texts` as one, bound by name; a column that a file lacks is NULL."""
+    frames = csv_texts(spark, path, table)
+    whole = frames[0]
+    for frame in frames[1:]:
+        whole = whole.unionByName(frame, allowMissingColumns=True)
+    return whole
 
 
 def typed(text: DataFrame, table: str) -> DataFrame:
@@ -84,12 +103,16 @@ def typed(text: DataFrame, table: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Reads one input table from CSV into its declared schema, binding columns by header name."""
-    return typed(read_csv_text(spark, path), table)
+    frames = [typed(text, table) for text in csv_texts(spark, path, table)]
+    whole = frames[0]
+    for frame in frames[1:]:
+        whole = whole.union(frame)
+    return whole
 
 
-_DOUBLE = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
-_INT = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DOUBLE = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\z|^(?i:nan)\z"
+_INT = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def valid_text(c: Column, data_type: T.DataType) -> Column:
@@ -137,7 +160,7 @@ def unreadable_values(text: DataFrame, table: str) -> DataFrame:
 def type_violations(spark: SparkSession, csv_paths: dict[str, str]) -> DataFrame:
     """(table_name, column_name, bad_values) for the typed columns of the statement and quote CSVs."""
     frames = [
-        unreadable_values(read_csv_text(spark, path), table).select(
+        unreadable_values(read_csv_text(spark, path, table), table).select(
             F.lit(table).alias("table_name"), "column_name", "bad_values"
         )
         for table, path in csv_paths.items()

@@ -14,6 +14,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -53,6 +54,16 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist yet; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_run_id() -> str:
     """Sortable by start time; the random suffix keeps concurrent runs apart."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
@@ -113,21 +124,10 @@ class RunStore:
         frame.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{kind}/{new_run_id()}")
 
     def _marks(self, kind: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MARK_SCHEMA).json(f"{self.root}/{kind}/*")
-        except AnalysisException:
-            return None
+        return if_stored(lambda: self.spark.read.schema(_MARK_SCHEMA).json(f"{self.root}/{kind}/*"))
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits/*")
-        except AnalysisException:
-            return None
-
-    def _commit_records(self) -> list:
-        """Every commit record; a few rows per run, read in one small job."""
-        commits = self.commits()
-        return commits.collect() if commits is not None else []
+        return if_stored(lambda: self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits/*"))
 
     def _run_ids(self, kind: str) -> set[str]:
         marks = self._marks(kind)
@@ -138,7 +138,10 @@ class RunStore:
 
         With one writer per store these are attempts that stopped part-way.
         """
-        finished = {r["run_id"] for r in self._commit_records()} | self._run_ids("discards")
+        commits = self.commits()
+        finished = self._run_ids("discards")
+        if commits is not None:
+            finished |= {r["run_id"] for r in commits.select("run_id").distinct().collect()}
         return sorted(self._run_ids("starts") - finished)
 
     def discard_incomplete(self) -> list[str]:
@@ -149,15 +152,17 @@ class RunStore:
         return stopped
 
     def current_run(self) -> str | None:
-        records = self._commit_records()
-        return max(r["run_id"] for r in records) if records else None
+        commits = self.commits()
+        return commits.agg(F.max("run_id")).first()[0] if commits is not None else None
 
     def datasets(self, run_id: str | None = None) -> dict[str, tuple[str, str]]:
         """{dataset: (path, format)} of a committed run (default: the current one)."""
-        records = self._commit_records()
-        if run_id is None and records:
-            run_id = max(r["run_id"] for r in records)
-        chosen = {r["dataset"]: (r["path"], r["format"]) for r in records if r["run_id"] == run_id}
+        commits = self.commits()
+        chosen = {}
+        if commits is not None:
+            newest = commits.agg(F.max("run_id").alias("run_id"))
+            own = commits.join(newest, "run_id", "left_semi") if run_id is None else commits.where(F.col("run_id") == run_id)
+            chosen = {r["dataset"]: (r["path"], r["format"]) for r in own.collect()}
         if not chosen:
             raise FileNotFoundError(f"no committed run under {self.root}")
         return chosen
@@ -180,11 +185,12 @@ class RunStore:
 
 
 class AppendTable:
-    """A table that grows by whole batches; each committed run lists the batches it consists of.
+    """A table that grows by whole batches: it consists of the batches of all committed runs.
 
-    An append writes only the new batch and commits a run that lists the
-    earlier batches too, so a reader sees either the table before the
-    append or after it, never a half-written batch.
+    An append writes the new batch and then one commit record, so a reader
+    sees either the table before the append or after it, never a half-written
+    batch. Earlier batches are not listed again, and appends at the same time
+    do not lose each other's rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -192,9 +198,8 @@ class AppendTable:
         self.schema = schema
 
     def batches(self) -> list[tuple[str, str, str]]:
-        if self.store.current_run() is None:
-            return []
-        return sorted((name, path, fmt) for name, (path, fmt) in self.store.datasets().items())
+        commits = self.store.commits()
+        return sorted((r["dataset"], r["path"], r["format"]) for r in commits.collect()) if commits is not None else []
 
     def read(self) -> DataFrame:
         paths = [p for _, p, _ in self.batches()]
@@ -205,10 +210,7 @@ class AppendTable:
         return spark.read.schema(self.schema).parquet(*paths).select(*columns)
 
     def append(self, batch: DataFrame) -> None:
-        previous = self.batches()
         run = self.store.begin()
-        for name, path, fmt in previous:
-            run.carry(name, path, fmt)
         run.write(f"batch-{run.run_id}", batch.select([f.name for f in self.schema.fields]))
         run.commit()
 

@@ -20,10 +20,9 @@ def _values_universe(spark, values, sector="Tech", metric="roe"):
     return spark.createDataFrame(rows, f"ticker string, sector string, {metric} double")
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_percentile_ties_and_null(spark, buckets):
+def test_percentile_ties_and_null(spark):
     df = _values_universe(spark, [10.0, 20.0, 20.0, 30.0, None])
-    got = rows_by(peers.percentiles(df, ["roe"], buckets=buckets), "ticker")
+    got = rows_by(peers.percentiles(df, ["roe"]), "ticker")
     assert [got[f"T{i}"]["roe_pctile"] for i in range(4)] == [25.0, 62.5, 62.5, 100.0]
     assert "T4" not in got or got["T4"]["roe_pctile"] is None
 
@@ -42,10 +41,9 @@ def test_all_null_sector_gives_nulls(spark):
     assert len(stats) == 1 and stats[0]["roe_mean"] is None and stats[0]["roe_median"] is None
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 64])
-def test_even_median_is_interpolated(spark, buckets):
+def test_even_median_is_interpolated(spark):
     df = _values_universe(spark, [1.0, 2.0, 3.0, 4.0])
-    ranked = exact_ranks(to_long(df, ["sector"], ["roe"]), ["sector", "metric"], buckets=buckets)
+    ranked = exact_ranks(to_long(df, ["sector"], ["roe"]), ["sector", "metric"])
     stats = middle_value_stats(ranked, ["sector", "metric"]).collect()
     assert stats[0]["median"] == 2.5 and stats[0]["mean"] == 2.5
 
@@ -187,9 +185,8 @@ def test_leaderboard_positions_are_consecutive(spark, partitions):
         rows = [(f"T{i:04d}", "S", float(i % 37) if i % 11 else None) for i in range(500)]
         scores = spark.createDataFrame(rows, "ticker string, sector string, composite_score double")
         got = peers.leaderboard(scores).collect()
-        assert sorted(r["position"] for r in got) == list(range(1, 501))
-        ordered = sorted(got, key=lambda r: r["position"])
-        keys = [(-(r["composite_score"]) if r["composite_score"] is not None else math.inf, r["ticker"]) for r in ordered]
+        assert [r["position"] for r in got] == list(range(1, 501))
+        keys = [(-(r["composite_score"]) if r["composite_score"] is not None else math.inf, r["ticker"]) for r in got]
         assert keys == sorted(keys)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -47,20 +47,3 @@ def test_latest_year_is_a_subquery_not_a_global_window(spark, sf_small):
     for line in plan.splitlines():
         if line.startswith("Arguments:") and "windowspecdefinition" in line:
             assert "[ticker" in line
-
-
-def test_sector_ranks_split_groups_into_slices(spark, sf_small):
-    t = read_inputs(spark, sf_small)
-    universe = peers.latest_universe(t.financials, t.market_data, t.companies)
-    plan = _plan(peers.percentiles(universe, buckets=8))
-    assert "percentile_approx" in plan
-    assert "_bucket" in plan
-
-
-def test_slice_count_follows_the_largest_group(spark):
-    from fundlens.operators.ranking import slices_needed, to_long
-
-    rows = [(f"T{i}", "Big" if i % 4 else "Small", float(i)) for i in range(400)]
-    long = to_long(spark.createDataFrame(rows, "ticker string, sector string, roe double"), ["sector"], ["roe"])
-    assert slices_needed(long, ["sector", "metric"]) == 1
-    assert slices_needed(long, ["sector", "metric"], slice_rows=100) == 3

@@ -39,11 +39,11 @@ def _brute_percentiles(pdf: pd.DataFrame, metric: str) -> dict:
     return out
 
 
-@pytest.mark.parametrize("seed,buckets", [(1, 1), (2, 5), (3, 64)])
-def test_percentiles_equal_brute_force(spark, seed, buckets):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_percentiles_equal_brute_force(spark, seed):
     pdf = _random_universe(seed)
     df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "ticker string, sector string, roe double, pe_ratio double")
-    got = {r["ticker"]: r.asDict() for r in peers.percentiles(df, ["roe", "pe_ratio"], buckets=buckets).collect()}
+    got = {r["ticker"]: r.asDict() for r in peers.percentiles(df, ["roe", "pe_ratio"]).collect()}
     for metric in ("roe", "pe_ratio"):
         expected = _brute_percentiles(pdf, metric)
         for t, e in expected.items():
@@ -51,11 +51,10 @@ def test_percentiles_equal_brute_force(spark, seed, buckets):
             assert (g is None and e is None) or g == pytest.approx(e, abs=1e-12), (t, metric, g, e)
 
 
-@pytest.mark.parametrize("buckets", [1, 7, 64])
-def test_percentile_sums_and_bounds(spark, buckets):
+def test_percentile_sums_and_bounds(spark):
     pdf = _random_universe(11)
     df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "ticker string, sector string, roe double, pe_ratio double")
-    wide = peers.with_percentiles(df, ["roe"], buckets=buckets).toPandas()
+    wide = peers.with_percentiles(df, ["roe"]).toPandas()
     for _, g in wide.groupby("sector"):
         vals = g["roe_pctile"].dropna()
         n = g["roe"].notna().sum()
@@ -63,11 +62,10 @@ def test_percentile_sums_and_bounds(spark, buckets):
         assert vals.sum() == pytest.approx(50 * (n + 1))
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 64])
-def test_exact_median_and_mean(spark, buckets):
+def test_exact_median_and_mean(spark):
     pdf = _random_universe(5)
     df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "ticker string, sector string, roe double, pe_ratio double")
-    ranked = exact_ranks(to_long(df, ["sector"], ["roe", "pe_ratio"]), ["sector", "metric"], buckets=buckets)
+    ranked = exact_ranks(to_long(df, ["sector"], ["roe", "pe_ratio"]), ["sector", "metric"])
     stats = {(r["sector"], r["metric"]): r for r in middle_value_stats(ranked, ["sector", "metric"]).collect()}
     for (sector, metric), r in stats.items():
         values = pdf.loc[pdf["sector"] == sector, metric].dropna().to_numpy()
@@ -129,12 +127,20 @@ def test_count_below_matches_a_full_scan(spark):
         assert r["n"] == sum(c < r["x"] for c in r["cuts"])
 
 
-@pytest.mark.parametrize("buckets", [100, 200])
-def test_percentiles_with_many_slices(spark, buckets):
-    pdf = _random_universe(9)
-    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "ticker string, sector string, roe double, pe_ratio double")
-    got = {r["ticker"]: r.asDict() for r in peers.percentiles(df, ["roe", "pe_ratio"], buckets=buckets).collect()}
-    for metric in ("roe", "pe_ratio"):
-        for t, e in _brute_percentiles(pdf, metric).items():
-            g = got.get(t, {}).get(f"{metric}_pctile")
-            assert (g is None and e is None) or g == pytest.approx(e, abs=1e-12), (t, metric, g, e)
+def test_one_large_group_with_a_common_value_is_split(spark):
+    rng = random.Random(12)
+    values = [0.0 if rng.random() < 0.5 else float(rng.randint(-400, 400)) for _ in range(3000)]
+    df = spark.createDataFrame([(f"T{i}", "Big", v) for i, v in enumerate(values)], "ticker string, sector string, roe double")
+    held = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = exact_ranks(to_long(df, ["ticker", "sector"], ["roe"]), ["sector", "metric"]).collect()
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+    ordered = np.sort(values)
+    assert len(ranked) == len(values)
+    for r in ranked:
+        lt = int(np.searchsorted(ordered, r["value"]))
+        assert (r["n"], r["lt"], r["eq"]) == (len(values), lt, int(np.searchsorted(ordered, r["value"], side="right")) - lt)
