@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import panel as P
-from fundlens.operators import peers, quality, reports
+from fundlens.operators import comparables, peers, quality, reports, reviews
 from fundlens.operators.cleaning import clean_statements, conform_statements
-from fundlens.plans import refresh
+from fundlens.operators.joins import join_groups
+from fundlens.plans import refresh, repair
 from fundlens.schemas import (
+    CHEAP,
     FINANCIALS_SCHEMA,
     GAP_METRICS,
+    PEER,
+    PROFILE,
     RANKED,
     STATEMENT_COLUMNS,
     YEARLY_METRICS,
@@ -117,6 +121,21 @@ def company_history(spark: SparkSession, data_dir: str, tickers: Sequence[str] =
     return reports.company_history(P.metrics_table(_panel(spark, data_dir)), tickers)
 
 
+def company_statements(spark: SparkSession, data_dir: str, tickers: Sequence[str] = ("QVZR", "NA")) -> DataFrame:
+    """The clean statements of chosen companies, oldest year first."""
+    return reports.company_history(clean_statements(read_inputs(spark, data_dir).financials), tickers)
+
+
+def five_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth, mean margins and returns, total free cash flow and loss years of the last five years."""
+    return reviews.multi_year_review(read_inputs(spark, data_dir).financials, years=5)
+
+
+def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_inputs(spark, data_dir)
+    return reviews.market_rollup(t.financials, t.companies)
+
+
 # Peers
 
 
@@ -189,14 +208,49 @@ def sector_trend_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return peers.trend_leaders(peer_percentiles_by_year(spark, data_dir), GAP_METRICS, k)
 
 
+def peer_momentum_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean peer standing per company over all years with its trend, to tell steady risers from one-year jumps."""
+    return reviews.standing_history(peer_percentiles_by_year(spark, data_dir), GAP_METRICS)
+
+
+def closest_peers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k sector peers whose margins, returns and growth rank most like a company's own."""
+    t = read_inputs(spark, data_dir)
+    ranks = peers.percentiles(peers.stored_universe(t.financials, t.market_data, t.companies), GAP_METRICS, ids=("ticker", "sector"))
+    columns = [f"{m}_pctile" for m in PROFILE]
+    return comparables.closest_peers(ranks.dropna(subset=columns), columns, k)
+
+
+def peer_implied_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company priced at its sector's median multiples, beside its quote."""
+    t = read_inputs(spark, data_dir)
+    universe = peers.stored_universe(t.financials, t.market_data, t.companies)
+    return peers.implied_value(universe, peers.sector_stats(universe, CHEAP), t.market_data)
+
+
+def sector_peer_sheet(spark: SparkSession, data_dir: str, sector: str = "Consumer Staples") -> DataFrame:
+    """All valuation rows of one sector beside its benchmarks.
+
+    Ranks and benchmarks depend on the sector's own companies only, so just these are ranked.
+    """
+    t = read_inputs(spark, data_dir)
+    latest = peers.latest_universe(t.financials, t.market_data, t.companies)
+    universe = materialize(latest.where(F.col("sector") == F.lit(sector)), "sector_universe")
+    valuation = peers.valuation_columns(peers.with_scores(peers.with_percentiles(universe)))
+    columns = valuation.columns
+    stats = peers.sector_stats(universe)
+    return join_groups(valuation, stats, ["sector"]).select(*columns, *[c for c in stats.columns if c != "sector"])
+
+
 def peer_gap_history(spark: SparkSession, data_dir: str) -> DataFrame:
     universe = _all_years_universe(spark, data_dir)
     return peers.peer_gaps(universe, GAP_METRICS)
 
 
 def coverage_by_sector_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    universe = _all_years_universe(spark, data_dir)
-    return universe.groupBy("sector", "fiscal_year").agg(F.count(F.lit(1)).cast("bigint").alias("companies"))
+    t = read_inputs(spark, data_dir)
+    reporting = peers.peer_universe(clean_statements(t.financials), t.companies)
+    return reporting.groupBy("sector", "fiscal_year").agg(F.count(F.lit(1)).cast("bigint").alias("companies"))
 
 
 def sector_benchmarks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +367,7 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     t, panel = _stored_panel(spark, data_dir)
     universe = peers.peer_universe(panel, t.companies, panel.agg(F.max("fiscal_year")).scalar())
-    return reports.peer_comparison(t.companies, panel, peers.sector_stats(universe))
+    return reports.peer_comparison(t.companies, panel, peers.group_means(universe, PEER))
 
 
 def valuation_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +392,9 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the statements partitioned by fiscal year and reads them back in declared order."""
     folder = fresh_folder(spark, "statements_by_year")
-    read_inputs(spark, data_dir).financials.write.partitionBy("fiscal_year").parquet(folder)
+    # Rows of a year meet in few tasks, large years in several, so a year gets few files.
+    by_year = read_inputs(spark, data_dir).financials.hint("rebalance", "fiscal_year")
+    by_year.write.partitionBy("fiscal_year").parquet(folder)
     return spark.read.schema(FINANCIALS_SCHEMA).parquet(folder).select(*STATEMENT_COLUMNS)
 
 
@@ -348,3 +404,29 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh_run(spark, read_inputs(spark, data_dir), _store(spark, "runs"))
+
+
+def ticker_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts misspelled tickers right in new copies of the tables; says what was matched and what was not."""
+    return repair.repair_tickers(spark, read_inputs(spark, data_dir), _store(spark, "repaired_tables"))
+
+
+# A screen for companies cheaper than their sector whose return on equity never fell below 10 %.
+LASTING_RETURNS_SCREEN = """
+SELECT v.ticker, v.sector, v.pe_ratio, b.pe_ratio_median, COUNT(*) AS years, MIN(m.roe) AS lowest_roe
+FROM comparative_valuation v
+JOIN sector_benchmarks b ON b.sector = v.sector
+JOIN metrics m ON m.ticker = v.ticker
+WHERE v.pe_ratio > 0 AND v.pe_ratio < b.pe_ratio_median
+GROUP BY v.ticker, v.sector, v.pe_ratio, b.pe_ratio_median
+HAVING MIN(m.roe) >= 10"""
+
+
+def sql_access(spark: SparkSession, data_dir: str, statement: str = LASTING_RETURNS_SCREEN) -> DataFrame:
+    """Runs a SELECT over the three inputs and the three analysis tables, each known by its name.
+
+    The analysis tables are stored as a new run first, and the six names stay
+    usable as temporary views of the session.
+    """
+    refresh.register_tables(spark, read_inputs(spark, data_dir), _store(spark, "sql_tables"))
+    return spark.sql(statement)

@@ -145,3 +145,40 @@ problems AS (
 SELECT * FROM stored
 UNION ALL
 SELECT * FROM batch WHERE (SELECT n FROM problems) = 0"""
+
+
+COMPANY_STATEMENTS_SQL = with_ctes(CLEAN_STATEMENTS_CTE) + f"""
+SELECT {_STATEMENTS} FROM clean WHERE ticker IN ('QVZR', 'NA') ORDER BY ticker, fiscal_year"""
+
+
+def _cagr(column: str) -> str:
+    return f"""CASE WHEN max(fiscal_year) > min(fiscal_year)
+      AND arg_min_null({column}, fiscal_year) > 0 AND arg_max_null({column}, fiscal_year) > 0
+    THEN (pow(arg_max_null({column}, fiscal_year) / arg_min_null({column}, fiscal_year),
+      1.0::DOUBLE / (max(fiscal_year) - min(fiscal_year))) - 1) * 100 END AS {column}_cagr"""
+
+
+FIVE_YEAR_REVIEW_SQL = PANEL_PREFIX + f"""
+SELECT ticker, min(fiscal_year)::INTEGER AS first_year, max(fiscal_year)::INTEGER AS last_year,
+  count(*)::INTEGER AS years,
+  {_cagr("revenue")},
+  {_cagr("net_income")},
+  avg(ebitda_margin) AS ebitda_margin_mean, avg(net_margin) AS net_margin_mean,
+  avg(roe) AS roe_mean, avg(roa) AS roa_mean, sum(fcf) AS fcf_total,
+  count(*) FILTER (net_income < 0)::INTEGER AS loss_years
+FROM panel WHERE fiscal_year >= (SELECT y FROM latest) - 4
+GROUP BY ticker"""
+
+MARKET_ROLLUP_SQL = with_ctes(CLEAN_STATEMENTS_CTE) + """
+, known AS (
+  SELECT ticker, any_value(currency) AS currency, any_value(sector) AS sector, any_value(industry) AS industry
+  FROM (SELECT DISTINCT * FROM companies WHERE ticker IS NOT NULL)
+  GROUP BY ticker HAVING count(*) = 1
+)
+SELECT CASE grouping(sector, industry) WHEN 0 THEN 'industry' WHEN 1 THEN 'sector' ELSE 'total' END AS level,
+  fiscal_year::INTEGER AS fiscal_year, currency, sector, industry, count(*) AS companies,
+  sum(revenue) AS revenue, sum(ebitda) AS ebitda, sum(net_income) AS net_income,
+  sum(ebitda) FILTER (revenue IS NOT NULL) / nullif(sum(revenue) FILTER (ebitda IS NOT NULL), 0) * 100 AS ebitda_margin,
+  sum(net_income) FILTER (revenue IS NOT NULL) / nullif(sum(revenue) FILTER (net_income IS NOT NULL), 0) * 100 AS net_margin
+FROM clean JOIN known USING (ticker)
+GROUP BY GROUPING SETS ((fiscal_year, currency, sector, industry), (fiscal_year, currency, sector), (fiscal_year, currency))"""

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.labels import bar_share, direction
-from fundlens.functions.numeric import round_half_even, row_mean
-from fundlens.operators.cleaning import clean_statements, company_sectors, unique_companies
+from fundlens.functions.numeric import div, round_half_even, row_mean
+from fundlens.operators.cleaning import clean_statements, company_sectors, unique_companies, unique_quotes
+from fundlens.operators.joins import join_groups
 from fundlens.operators.panel import metrics_panel, target_year
 from fundlens.operators.ordering import with_global_position
 from fundlens.operators.ranking import (
@@ -24,6 +25,7 @@ from fundlens.operators.ranking import (
     middle_value_stats,
     to_long,
     to_wide,
+    value_ranks,
 )
 from fundlens.sources.store import materialize
 from fundlens.schemas import (
@@ -102,9 +104,8 @@ def sector_stats(
 ) -> DataFrame:
     """One row per group: ``<m>_mean`` and exact ``<m>_median``, both rounded half-even to 2 dp."""
     groups = list(groups)
-    long = to_long(universe, groups, metrics)
-    ranked = exact_ranks(long, groups + ["metric"])
-    stats = middle_value_stats(ranked, groups + ["metric"])
+    ranks = value_ranks(to_long(universe, groups, metrics), groups + ["metric"])
+    stats = middle_value_stats(ranks, groups + ["metric"])
     wide = stats.groupBy(*groups).agg(
         *[
             expr
@@ -119,21 +120,41 @@ def sector_stats(
     return present.join(wide, groups, "left")
 
 
-def peer_gaps(universe: DataFrame, metrics: Sequence[str], groups: Sequence[str] = ("sector", "fiscal_year")) -> DataFrame:
-    """Each row's metric minus its group's mean rounded to 2 dp (``<m>_gap``), unrounded.
+def group_means(universe: DataFrame, metrics: Sequence[str], groups: Sequence[str] = ("sector",)) -> DataFrame:
+    """One row per group with ``<m>_mean``, rounded half-even to 2 dp; needs no ranking."""
+    return universe.groupBy(*groups).agg(*[round_half_even(F.avg(m), 2).alias(f"{m}_mean") for m in metrics])
 
-    Means are a partial aggregate; the small per-group table joins back on
-    the group key, where Spark can broadcast it once its size is known.
-    """
+
+def peer_gaps(universe: DataFrame, metrics: Sequence[str], groups: Sequence[str] = ("sector", "fiscal_year")) -> DataFrame:
+    """Each row's metric minus its group's mean rounded to 2 dp (``<m>_gap``), unrounded."""
     groups = list(groups)
-    means = universe.groupBy(*groups).agg(
-        *[round_half_even(F.avg(m), 2).alias(f"_{m}_mean") for m in metrics]
-    )
-    return universe.join(means, groups, "left").select(
-        "ticker", "fiscal_year", "sector", *[(F.col(m) - F.col(f"_{m}_mean")).alias(f"{m}_gap") for m in metrics]
+    return join_groups(universe, group_means(universe, metrics, groups), groups).select(
+        "ticker", "fiscal_year", "sector", *[(F.col(m) - F.col(f"{m}_mean")).alias(f"{m}_gap") for m in metrics]
     )
 
 
+def implied_value(universe: DataFrame, medians: DataFrame, market_data: DataFrame) -> DataFrame:
+    """Prices each company at its sector's median multiples and compares the mean with its quote.
+
+    ``upside`` is positive for shares cheaper than their peers. A price of
+    zero or below, as from a loss, is no price and counts as missing.
+    """
+    quotes = unique_quotes(market_data).select("ticker", "price")
+    medians = medians.select("sector", *[f"{m}_median" for m in CHEAP])
+    rows = join_groups(universe.join(quotes, "ticker", "left"), medians, ["sector"])
+    equity_values = {
+        "price_by_pe": F.col("pe_ratio_median") * F.col("net_income"),
+        "price_by_ev_ebitda": F.col("ev_ebitda_median") * F.col("ebitda") - F.col("total_debt") + F.col("cash_and_equiv"),
+        "price_by_pb": F.col("pb_ratio_median") * F.col("total_equity"),
+    }
+    for name, value in equity_values.items():
+        per_share = div(value, "shares_outstanding")
+        rows = rows.withColumn(name, F.when(per_share > 0, per_share))
+    rows = rows.withColumn("implied_price", row_mean(equity_values))
+    upside = (div("implied_price", "price") - 1.0) * 100.0
+    return rows.select("ticker", "sector", "price", *equity_values, "implied_price", upside.alias("upside"))
+
+
 def trend_leaders(yearly: DataFrame, metrics: Sequence[str], k: int) -> DataFrame:
     """The k companies per (sector, fiscal_year) whose standing rose most since their previous year.
 

@@ -176,3 +176,78 @@ SELECT sector, fiscal_year, CAST(position AS INTEGER) AS position, ticker, stand
   SELECT *, row_number() OVER (PARTITION BY sector, fiscal_year ORDER BY change DESC, ticker) AS position
   FROM changes WHERE change IS NOT NULL
 ) WHERE position <= 5"""
+
+
+PEER_MOMENTUM_HISTORY_SQL = _ALL_YEARS + f"""
+, yearly AS (
+  SELECT ticker, fiscal_year, sector,
+    {", ".join(pctile(m, "sector, fiscal_year") for m in GAP_METRICS)}
+  FROM universe
+),
+standing AS (
+  SELECT ticker, fiscal_year, sector, {_STANDING} AS standing FROM yearly WHERE {_STANDING} IS NOT NULL
+),
+rises AS (
+  SELECT *, standing - lag(standing) OVER (PARTITION BY ticker ORDER BY fiscal_year) AS rise FROM standing
+)
+SELECT ticker, sector, count(*)::INTEGER AS years, avg(standing) AS mean_percentile,
+  CASE WHEN count(*) > 1 THEN {round_even("regr_slope(standing, fiscal_year)", 9)} END AS slope,
+  {round_even("max(rise)", 9)} AS largest_rise
+FROM rises GROUP BY ticker, sector"""
+
+_BENCHMARKS_CTE = f"""
+, benchmarks AS (
+  SELECT sector, {_stats(BENCH)}
+  FROM universe GROUP BY sector
+)
+"""
+
+SECTOR_PEER_SHEET_SQL = SCORED + _BENCHMARKS_CTE + f"""
+SELECT {', '.join(STATEMENT_COLUMNS)}, {', '.join(VALUATION_METRIC_ORDER)}, sector,
+  {', '.join(m + '_pctile' for m in RANKED)}, composite_score,
+  {', '.join(f'{m}_mean, {m}_median' for m in BENCH)}
+FROM scored JOIN benchmarks USING (sector)
+WHERE sector = 'Consumer Staples'"""
+
+PEER_IMPLIED_VALUE_SQL = SCORED + _BENCHMARKS_CTE + f"""
+, per_share AS (
+  SELECT u.ticker, u.sector, q.price,
+    b.pe_ratio_median * u.net_income / nullif(u.shares_outstanding, 0) AS by_pe,
+    (b.ev_ebitda_median * u.ebitda - u.total_debt + u.cash_and_equiv) / nullif(u.shares_outstanding, 0) AS by_ev,
+    b.pb_ratio_median * u.total_equity / nullif(u.shares_outstanding, 0) AS by_pb
+  FROM universe u JOIN benchmarks b ON b.sector = u.sector LEFT JOIN quotes q ON q.ticker = u.ticker
+),
+prices AS (
+  SELECT ticker, sector, price,
+    CASE WHEN by_pe > 0 THEN by_pe END AS price_by_pe,
+    CASE WHEN by_ev > 0 THEN by_ev END AS price_by_ev_ebitda,
+    CASE WHEN by_pb > 0 THEN by_pb END AS price_by_pb
+  FROM per_share
+),
+implied AS (
+  SELECT *, {row_mean(["price_by_pe", "price_by_ev_ebitda", "price_by_pb"])} AS implied_price FROM prices
+)
+SELECT *, (implied_price / nullif(price, 0) - 1) * 100 AS upside FROM implied"""
+
+LASTING_RETURNS_SQL = SCORED + _BENCHMARKS_CTE + """
+SELECT v.ticker, v.sector, v.pe_ratio, b.pe_ratio_median, count(*) AS years, min(m.roe) AS lowest_roe
+FROM scored v JOIN benchmarks b ON b.sector = v.sector JOIN panel m ON m.ticker = v.ticker
+WHERE v.pe_ratio > 0 AND v.pe_ratio < b.pe_ratio_median
+GROUP BY ALL HAVING min(m.roe) >= 10"""
+
+# Each company valued at its newest quote; differing quotes of one date leave it without one.
+LIVE_VALUATION_SQL = SCORED.replace(QUOTES_CTE, """
+dated AS (
+  SELECT DISTINCT ticker, as_of_date, CASE WHEN isfinite(price) THEN price END AS price,
+    CASE WHEN isfinite(market_cap) THEN market_cap END AS market_cap
+  FROM market_data WHERE ticker IS NOT NULL
+),
+quotes AS (
+  SELECT ticker, as_of_date, price, market_cap
+  FROM (SELECT *, rank() OVER (PARTITION BY ticker ORDER BY as_of_date DESC NULLS LAST) AS age FROM dated)
+  WHERE age = 1
+  QUALIFY count(*) OVER (PARTITION BY ticker) = 1
+)""") + """
+SELECT s.ticker, s.sector, q.price, q.market_cap, q.as_of_date,
+  s.pe_ratio, s.ev_ebitda, s.pb_ratio, s.fcf_yield, s.composite_score
+FROM scored s LEFT JOIN quotes q ON q.ticker = s.ticker"""

@@ -87,7 +87,7 @@ def middle_value_stats(ranked: DataFrame, groups: Sequence[str], value: str = "v
 
     The k-th smallest value is the one with lt < k <= lt + eq, so only the
     one or two middle rows of each group contribute, and the aggregate keeps
-    its map-side step.
+    its map-side step. ``ranked`` is the result of :func:`value_ranks`.
     """
     n = F.col("n")
     lower_k = F.floor((n + 1) / 2)
@@ -98,7 +98,7 @@ def middle_value_stats(ranked: DataFrame, groups: Sequence[str], value: str = "v
         return F.max(F.when(hit, F.col(value)))
 
     return ranked.groupBy(*groups).agg(
-        F.avg(value).alias("mean"),
+        (F.sum(F.col(value) * F.col("eq")) / F.sum("eq")).alias("mean"),
         ((at(lower_k) + at(upper_k)) / F.lit(2.0)).alias("median"),
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import labels as L
 from fundlens.operators.cleaning import unique_companies
+from fundlens.operators.joins import join_groups
 from fundlens.operators.panel import latest_per_company
 from fundlens.schemas import PEER
 
@@ -178,7 +179,7 @@ def peer_comparison(companies: DataFrame, panel: DataFrame, benchmarks: DataFram
     latest = latest_per_company(panel).select("ticker", *PEER)
     chosen = unique_companies(companies).where(F.col("sector").isNotNull()).select("ticker", "sector")
     means = benchmarks.select("sector", *[F.col(f"{c}_mean") for c in PEER])
-    rows = chosen.join(latest, "ticker").join(means, "sector", "left")
+    rows = join_groups(chosen.join(latest, "ticker"), means, ["sector"])
     pairs = F.array(
         *[
             F.struct(

@@ -106,6 +106,8 @@ STRONG = ("roe", "roa", "ebitda_margin", "net_margin", "fcf_yield", "revenue_gro
 RANKED = CHEAP + STRONG
 PEER = ("ebitda_margin", "net_margin", "roe", "roa", "revenue_growth", "fcf_yield")
 GAP_METRICS = ("ebitda_margin", "net_margin", "roe", "roa", "revenue_growth")
+# The financial profile by which companies count as alike.
+PROFILE = ("roe", "roa", "ebitda_margin", "net_margin", "revenue_growth")
 
 # Comparative valuation keeps fcf_yield after the three multiples.
 VALUATION_METRIC_ORDER = (

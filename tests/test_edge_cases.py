@@ -11,7 +11,7 @@ from fundlens.functions import labels as L
 from fundlens.functions.numeric import round_half_even, row_mean
 from fundlens.operators import panel as P
 from fundlens.operators import peers, quality, reports
-from fundlens.operators.ranking import exact_ranks, middle_value_stats, to_long
+from fundlens.operators.ranking import middle_value_stats, to_long, value_ranks
 from tests.builders import company, inputs, quote, rows_by, statement
 
 
@@ -43,7 +43,7 @@ def test_all_null_sector_gives_nulls(spark):
 
 def test_even_median_is_interpolated(spark):
     df = _values_universe(spark, [1.0, 2.0, 3.0, 4.0])
-    ranked = exact_ranks(to_long(df, ["sector"], ["roe"]), ["sector", "metric"])
+    ranked = value_ranks(to_long(df, ["sector"], ["roe"]), ["sector", "metric"])
     stats = middle_value_stats(ranked, ["sector", "metric"]).collect()
     assert stats[0]["median"] == 2.5 and stats[0]["mean"] == 2.5
 

@@ -24,6 +24,13 @@ CASES = {
     "latest_per_company": (jobs.latest_per_company, panel_sql.LATEST_PER_COMPANY_SQL, ["ticker"]),
     "stale_companies": (jobs.stale_companies, panel_sql.STALE_COMPANIES_SQL, ["ticker"]),
     "company_history": (jobs.company_history, panel_sql.COMPANY_HISTORY_SQL, ["ticker", "fiscal_year"]),
+    "company_statements": (jobs.company_statements, panel_sql.COMPANY_STATEMENTS_SQL, ["ticker", "fiscal_year"]),
+    "five_year_review": (jobs.five_year_review, panel_sql.FIVE_YEAR_REVIEW_SQL, ["ticker"]),
+    "market_rollup": (jobs.market_rollup, panel_sql.MARKET_ROLLUP_SQL, ["level", "fiscal_year", "currency", "sector", "industry"]),
+    "peer_momentum_history": (jobs.peer_momentum_history, peers_sql.PEER_MOMENTUM_HISTORY_SQL, ["ticker"]),
+    "sector_peer_sheet": (jobs.sector_peer_sheet, peers_sql.SECTOR_PEER_SHEET_SQL, ["ticker"]),
+    "peer_implied_value": (jobs.peer_implied_value, peers_sql.PEER_IMPLIED_VALUE_SQL, ["ticker"]),
+    "sql_access": (jobs.sql_access, peers_sql.LASTING_RETURNS_SQL, ["ticker"]),
     "conform_types": (jobs.conform_types, panel_sql.CONFORM_TYPES_SQL, None),
     "peer_universe": (jobs.peer_universe, peers_sql.PEER_UNIVERSE_SQL, ["ticker"]),
     "peer_percentiles": (jobs.peer_percentiles, peers_sql.PEER_PERCENTILES_SQL, ["ticker"]),

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from fundlens.operators import peers
-from fundlens.operators.ranking import exact_ranks, middle_value_stats, to_long
+from fundlens.operators.ranking import exact_ranks, middle_value_stats, to_long, value_ranks
 
 
 def _random_universe(seed: int, n: int = 300):
@@ -65,7 +65,7 @@ def test_percentile_sums_and_bounds(spark):
 def test_exact_median_and_mean(spark):
     pdf = _random_universe(5)
     df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), "ticker string, sector string, roe double, pe_ratio double")
-    ranked = exact_ranks(to_long(df, ["sector"], ["roe", "pe_ratio"]), ["sector", "metric"])
+    ranked = value_ranks(to_long(df, ["sector"], ["roe", "pe_ratio"]), ["sector", "metric"])
     stats = {(r["sector"], r["metric"]): r for r in middle_value_stats(ranked, ["sector", "metric"]).collect()}
     for (sector, metric), r in stats.items():
         values = pdf.loc[pdf["sector"] == sector, metric].dropna().to_numpy()
