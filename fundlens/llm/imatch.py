@@ -25,7 +25,7 @@ from fundlens.llm.words import mix, slices, split_words
 _RATES = tuple(0.5 * 0.35**k for k in range(6))
 _COPIES = 10
 _TERM_BITS, _BEGUN_BITS = 48, 21
-_SLICE_CHARS = 1_000_000
+_SLICE_CHARS = 250_000
 _FLUSH = 1_000_000
 
 
