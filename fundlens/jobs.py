@@ -30,7 +30,7 @@ from fundlens.schemas import (
     YEARLY_METRICS,
 )
 from fundlens.sources.csv import read_csv, write_csv
-from fundlens.sources.store import RunStore, fresh_folder, materialize, work_dir
+from fundlens.sources.store import RunStore, fresh_folder, materialize, stages_released, work_dir
 from fundlens.sources.tables import read_inputs
 
 
@@ -148,10 +148,11 @@ def peer_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector mean and exact median of eleven metrics, stored as the current benchmark table."""
     t = read_inputs(spark, data_dir)
-    universe = peers.stored_universe(t.financials, t.market_data, t.companies)
     store = RunStore(spark, _store(spark, "sector_benchmarks"))
     run = store.begin()
-    run.write("sector_benchmarks", peers.sector_stats(universe))
+    with stages_released(spark):
+        universe = peers.stored_universe(t.financials, t.market_data, t.companies)
+        run.write("sector_benchmarks", peers.sector_stats(universe))
     run.commit()
     return store.read("sector_benchmarks")
 
@@ -160,7 +161,8 @@ def comparative_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles and composite score of latest-year companies, stored as the current table."""
     store = RunStore(spark, _store(spark, "comparative_valuation"))
     run = store.begin()
-    run.write("comparative_valuation", peers.valuation_columns(_scored(spark, data_dir)))
+    with stages_released(spark):
+        run.write("comparative_valuation", peers.valuation_columns(_scored(spark, data_dir)))
     run.commit()
     return store.read("comparative_valuation")
 

@@ -88,8 +88,13 @@ def panel_from_clean(
 
 
 def order_panel(df: DataFrame) -> DataFrame:
-    """Ticker, then fiscal year: the order of exported statements and metrics."""
-    return df.orderBy("ticker", "fiscal_year")
+    """Ticker, then fiscal year: the order of exported statements and metrics.
+
+    Rows are numbered to break ties, so an issuer delivered millions of times
+    is sorted by several tasks, not by one.
+    """
+    numbered = df.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.orderBy("ticker", "fiscal_year", "_row").drop("_row")
 
 
 def metrics_table(panel: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def stored_universe(
 ) -> DataFrame:
     """``latest_universe`` written once to the shared work folder.
 
-    Ranking reads the universe in several branches (sketch, slices, slice
-    sizes, the join back); reading one small stored table beats recomputing
+    Ranking reads the universe in several branches (counting values and
+    joining the ranks back); reading one small stored table beats recomputing
     the panel for each of them. This runs a Spark job when called.
     """
     return materialize(latest_universe(financials, market_data, companies, year), "peer_universe")

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.numeric import round_half_even
 from fundlens.operators import peers
-from fundlens.sources.store import RunStore
+from fundlens.sources.store import RunStore, stages_released
 from fundlens.sources.tables import Inputs
 
 
 def store_leaderboard(spark: SparkSession, inputs: Inputs, store_root: str) -> str:
     """Stores the leaderboard of ``inputs`` as a new run and returns the run's id."""
-    scored = peers.comparative_valuation(inputs.financials, inputs.market_data, inputs.companies)
     run = RunStore(spark, store_root).begin()
-    run.write("leaderboard", peers.leaderboard(peers.score_columns(scored)))
+    with stages_released(spark):
+        scored = peers.comparative_valuation(inputs.financials, inputs.market_data, inputs.companies)
+        run.write("leaderboard", peers.leaderboard(peers.score_columns(scored)))
     run.commit()
     return run.run_id
 

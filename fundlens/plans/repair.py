@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators.joins import join_groups
-from fundlens.sources.store import RunStore
+from fundlens.sources.store import RunStore, stages_released
 from fundlens.sources.tables import Inputs
 
 REPAIRED_TABLES = ("financials", "market_data")
@@ -53,11 +53,12 @@ def repair_tickers(spark: SparkSession, inputs: Inputs, store_root: str) -> Data
         path = run.write(f"matches_{name}", match_orphans(table, inputs.companies))
         matches = spark.read.parquet(path)
         found = matches.select("ticker", F.col("matched_ticker").alias("_matched"), F.col("outcome").alias("_outcome"))
-        marked = join_groups(table, found, ["ticker"])
         lost = F.col("ticker").isNull() | F.coalesce(F.col("_outcome") != "repaired", F.lit(False))
-        run.write(f"quarantine_{name}", marked.where(lost).select(*table.columns))
-        right = marked.where(~lost).withColumn("ticker", F.coalesce("_matched", "ticker"))
-        run.write(name, right.select(*table.columns))
+        with stages_released(spark):
+            marked = join_groups(table, found, ["ticker"])
+            run.write(f"quarantine_{name}", marked.where(lost).select(*table.columns))
+            right = marked.where(~lost).withColumn("ticker", F.coalesce("_matched", "ticker"))
+            run.write(name, right.select(*table.columns))
         report = matches.select(F.lit(name).alias("table_name"), "ticker", "matched_ticker", "outcome", "row_count")
         repairs = report if repairs is None else repairs.unionByName(report)
     run.write("repairs", repairs)

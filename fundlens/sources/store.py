@@ -14,7 +14,9 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -220,6 +222,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/fundlens/{purpose}/{new_run_id()}"
 
 
+# Folders that ``materialize`` made within the current ``stages_released`` block.
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
+
+@contextmanager
+def stages_released(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediates made within the block when it ends.
+
+    Jobs that store their result use it themselves. Around a job with a lazy
+    result, write or collect that result inside the block:
+
+        with stages_released(spark):
+            jobs.leaderboard(spark, folder).write.parquet(target)
+    """
+    made: list[str] = []
+    token = _stages.set(made)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        context = spark.sparkContext
+        for folder in made:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Writes ``df`` once as Parquet under the shared work folder and reads it back.
 
@@ -230,5 +258,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     later scans get column pruning and filter pushdown.
     """
     path = fresh_folder(df.sparkSession, f"stage/{purpose}")
+    made = _stages.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

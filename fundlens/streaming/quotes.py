@@ -16,7 +16,7 @@ from fundlens.functions import metrics as M
 from fundlens.functions.numeric import constant_in_group, finite_or_null
 from fundlens.operators import peers
 from fundlens.schemas import MARKET_SCHEMA
-from fundlens.sources.store import RunStore, materialize
+from fundlens.sources.store import RunStore, materialize, stages_released
 from fundlens.sources.tables import Inputs
 
 QUOTE = ("price", "market_cap")
@@ -65,7 +65,8 @@ def start_valuation(
         known = store.read("quotes") if store.current_run() else None
         run = store.begin()
         path = run.write("quotes", newest_quotes(arrived if known is None else known.unionByName(arrived)))
-        run.write("valuation", valued(universe, spark.read.parquet(path)))
+        with stages_released(spark):
+            run.write("valuation", valued(universe, spark.read.parquet(path)))
         run.commit()
 
     stream = spark.readStream.schema(MARKET_SCHEMA).option("maxFilesPerTrigger", int(max_files_per_trigger))

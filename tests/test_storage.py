@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
 from fundlens import jobs
+from fundlens.operators.panel import order_panel
 from fundlens.plans import refresh
 from fundlens.plans.append import append_statements
 from fundlens.schemas import COMPANIES_SCHEMA, FINANCIALS_SCHEMA
 from fundlens.sources.csv import read_csv, type_violations, write_csv
-from fundlens.sources.store import AppendTable, RunStore, fresh_folder
+from fundlens.sources.store import AppendTable, RunStore, fresh_folder, materialize, stages_released
 from tests.builders import company, inputs, quote, statement
 
 # Made-up company rows with text that CSV quoting must preserve.
@@ -146,3 +149,25 @@ def test_incomplete_runs_are_detected_and_discarded(spark):
     assert store.discard_incomplete() == [stopped.run_id]
     assert store.incomplete_runs() == []
     assert store.read("t").count() == 2
+
+
+def test_intermediates_are_removed_after_the_block(spark, tmp_path):
+    made = []
+    with stages_released(spark):
+        kept = materialize(spark.range(5), "test_stage")
+        made += kept.inputFiles()
+        kept.write.parquet(str(tmp_path / "result"))
+    assert made and not any(os.path.exists(urlparse(f).path) for f in made)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 5
+
+
+def test_export_order_splits_an_issuer_that_holds_most_rows(spark):
+    rows = [statement("HOT", 2025)] * 400 + [statement("A", 2024), statement("Z", 2023)]
+    held = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = order_panel(inputs(spark, statements=rows).financials).select("ticker", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", held)
+    assert [r["ticker"] for r in ordered] == ["A"] + ["HOT"] * 400 + ["Z"]
+    assert len({r["task"] for r in ordered if r["ticker"] == "HOT"}) > 2
