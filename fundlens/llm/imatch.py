@@ -1,8 +1,10 @@
 """I-Match fingerprints: a text is known by its terms of middling document frequency.
 
-Terms that nearly every document has say nothing and terms that hardly any
-other has break with every typing error, so only terms whose inverse document
-frequency lies within a band count. The lexicon of those terms is thinned at
+Terms that nearly every document has say little and terms that hardly any
+other has break with every typing error, so terms whose inverse document
+frequency lies within a band count in full and only a fixed sample of the
+others does. No term's part depends on how many terms of the band a text has,
+so a few added words never change what the rest is known by. The lexicon is thinned at
 random several times, at several rates; each thinned lexicon gives one hash
 of the text's distinct terms. A small edit changes some of the hashes only,
 so the share of equal hashes tells how alike two texts are, for short texts
@@ -20,18 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.words import mix, slices, split_words
+from fundlens.sources.store import materialize
 
 #: Shares of the lexicon that thinned lexicons keep; of each there are ``_COPIES`` random ones.
 _RATES = tuple(0.5 * 0.35**k for k in range(6))
 _COPIES = 10
 _TERM_BITS, _BEGUN_BITS = 48, 21
+#: Of the terms outside the lexicon a text is also known by those with the lowest hashes: this share of all terms, and so many at least.
+_OTHER_SHARE, _OTHER_TERMS = 1 / 8, 8
 _SLICE_CHARS = 250_000
 _FLUSH = 1_000_000
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms within the band, sorted, and a table of their first bits that rules most others out."""
+    """The terms that count in full, sorted, and a table of their first bits that rules most others out."""
 
     terms: np.ndarray
     begun: np.ndarray
@@ -63,9 +68,25 @@ def _terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return words.text, words.hashes() >> np.uint64(64 - _TERM_BITS)
 
 
-def document_frequencies(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """The number of rows whose text holds each term (``term``, ``n_docs``), over all rows.
+def _summed(terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    terms, which = np.unique(terms, return_inverse=True)
+    return terms, np.bincount(which, counts, len(terms))
 
+
+def _repeated_texts(df: DataFrame, text_col: str) -> DataFrame:
+    """The hash (``_text``) of each text that several rows have, and their number (``_rows``)."""
+    found = df.groupBy(_text_hash(text_col).alias("_text")).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    return materialize(found, "repeated_texts")
+
+
+def _text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
+def document_frequencies(df: DataFrame, text_col: str = "text", repeated: DataFrame | None = None) -> DataFrame:
+    """The number of different texts that hold each term (``term``, ``n_docs``), over all rows.
+
+    Each of several rows with the same text counts for its share of one.
     Tasks count what they read before anything is shuffled.
     """
 
@@ -73,15 +94,17 @@ def document_frequencies(df: DataFrame, text_col: str = "text") -> DataFrame:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            terms, which = np.unique(np.concatenate([x for x, _ in held]), return_inverse=True)
-            return terms, np.bincount(which, np.concatenate([x for _, x in held])).astype(np.int64)
+            return _summed(np.concatenate([x for x, _ in held]), np.concatenate([x for _, x in held]))
 
         def batch(terms: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "n"])
 
         for rows in batches:
+            share, done = 1 / rows.column(1).to_numpy(), 0
             for run in slices(rows.column(0).to_pylist()):
-                held.append(np.unique(_distinct(*_terms(run))[1], return_counts=True))
+                text, terms = _distinct(*_terms(run))
+                held.append(_summed(terms, share[done + text]))
+                done += len(run)
                 if sum(len(x) for x, _ in held) > _FLUSH:
                     held = [merged()]
                     if len(held[0][0]) > _FLUSH // 2:
@@ -89,18 +112,26 @@ def document_frequencies(df: DataFrame, text_col: str = "text") -> DataFrame:
         if held:
             yield batch(*merged())
 
-    return df.select(text_col).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
+    repeated = _repeated_texts(df, text_col) if repeated is None else repeated
+    texts = df.select(F.col(text_col).alias("text"), _text_hash(text_col).alias("_text")).join(repeated, "_text", "left")
+    counts = texts.select("text", F.coalesce("_rows", F.lit(1)).alias("rows")).mapInArrow(count, "term long, n double")
+    return counts.groupBy("term").agg(F.round(F.sum("n")).cast("long").alias("n_docs"))
 
 
 def learn_lexicon(df: DataFrame, text_col: str = "text", rarest: float = 0.001, commonest: float = 0.1) -> Lexicon:
-    """The terms found in a share of all documents between ``rarest`` and ``commonest``.
+    """The terms found in a share of all different texts between ``rarest`` and ``commonest``, and a sample of commoner ones.
 
-    Frequencies are counted over every row. The lexicon's size has a bound that
-    does not grow with the corpus: the mean number of distinct terms in a
-    document divided by ``rarest``.
+    A term that is k times as common as ``commonest`` is taken with a chance
+    of one in k, so near copies that make up much of the corpus still have
+    terms to be known by. Frequencies are counted over every row. The
+    lexicon's size has a bound that does not grow with the corpus: the mean
+    number of distinct terms in a document divided by ``rarest``.
     """
-    n = df.count()
-    found = document_frequencies(df, text_col).where(F.col("n_docs").between(rarest * n, max(commonest * n, 1.0)))
+    repeated = _repeated_texts(df, text_col)
+    n = df.count() - (repeated.agg(F.sum(F.col("_rows") - 1)).first()[0] or 0)
+    # Terms are evenly spread hashes, so their own value draws the sample; within the band the limit is above them all.
+    drawn = F.col("term").cast("double") * F.col("n_docs") < 2.0**_TERM_BITS * max(commonest * n, 1.0)
+    found = document_frequencies(df, text_col, repeated).where((F.col("n_docs") >= rarest * n) & drawn)
     return Lexicon.of(found.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -108,11 +139,13 @@ def fingerprints(lexicon: Lexicon, texts: Iterable[str | None]) -> list[str]:
     """One hash of four hexadecimal digits for each thinned lexicon; zeros where it has no term of the text."""
     found = []
     for run in slices(texts, _SLICE_CHARS):
-        text, terms = _terms(run)
-        banded = lexicon.holds(terms)
-        # A text without any term of the band is known by all its terms.
-        banded |= np.bincount(text[banded], minlength=len(run))[text] == 0
-        text, terms = _distinct(text[banded], terms[banded])
+        text, terms = _distinct(*_terms(run))
+        counts = lexicon.holds(terms)
+        # The others come in the order of their hashes: the first few of each text count, and all low ones.
+        others = np.flatnonzero(~counts)
+        place = np.arange(len(others)) - np.searchsorted(text[others], text[others])
+        counts[others] = (place < _OTHER_TERMS) | (terms[others] < np.uint64(_OTHER_SHARE * 2**_TERM_BITS))
+        text, terms = text[counts], terms[counts]
         hashes = np.zeros((len(run), len(_RATES), _COPIES), dtype=">u2")
         for copy in range(_COPIES):
             drawn = mix(terms ^ np.uint64((copy + 1) * 0x9E3779B97F4A7C15 % 2**64))

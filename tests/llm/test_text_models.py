@@ -93,7 +93,23 @@ def test_fingerprints_follow_shared_terms(spark):
     assert len(imatch.fingerprints(lexicon, ODD_TEXTS)) == len(ODD_TEXTS)
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_copies_that_fill_much_of_a_corpus_stay_alike_when_edited(spark, edits):
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randint(0, 3000)}" for _ in range(200)) for _ in range(60)]
+    notice = [f"notice{k}" for k in range(200)]
+    copies = [" ".join([*notice, *(f"nr{i}x{k}" for k in range(edits))]) for i in range(30)]
+    lexicon = imatch.learn_lexicon(spark.createDataFrame([(t,) for t in texts + copies], "text string"))
+    own = imatch.fingerprints(lexicon, [copies[0]] * len(texts))
+    half = [" ".join(rng.sample(notice, 100) + t.split()[:100]) for t in texts]
+    few = [" ".join(notice + t.split()[:5]) for t in texts]
+    near_half, near_few, far = (imatch.alike(own, imatch.fingerprints(lexicon, other)).mean() for other in (half, few, texts))
+    assert near_few > 0.5 and near_half > 0.1 and far < 0.05, (near_half, near_few, far)
+
+
 def test_document_frequencies_count_each_text_once(spark):
+    repeated = imatch.document_frequencies(spark.createDataFrame([("a b",)] * 7 + [("b",), (None,), (None,)], "text string"))
+    assert sorted(r["n_docs"] for r in repeated.collect()) == [1, 2]
     rows = [("a b a",), ("b c",), (None,), ("B",)]
     counts = imatch.document_frequencies(spark.createDataFrame(rows, "text string")).collect()
     assert sorted(r["n_docs"] for r in counts) == [1, 1, 3]
