@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.decontamination import contamination
 from fundlens.llm.jobs import table, tokenizer_file
-from fundlens.llm.language import UNDETERMINED, language_of, learn_languages
+from fundlens.llm.language import language_of, learn_languages
 from fundlens.llm.packing import pack
 from fundlens.llm.secrets import redacted
 from fundlens.llm.simhash import near_duplicates
@@ -21,10 +21,10 @@ from fundlens.sources.store import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes documents whose text is in no language: those without any word."""
+    """Removes documents whose text is in no language: those without any word. No labels are needed for that."""
     model = learn_languages(docs)
     found = docs.withColumn("_found", language_of(model, "text"))
-    return found.where(F.col("_found.lang") != UNDETERMINED).select(docs.columns)
+    return found.where("_found.has_letters").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

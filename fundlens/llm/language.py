@@ -22,7 +22,7 @@ from fundlens.llm.chain import posteriors
 from fundlens.llm.sampling import sample_per_label
 from fundlens.llm.words import Words, mix, slices, split_words
 
-#: Label of a text without any letter.
+#: Label of a text without any letter, and of all texts if no language is known.
 UNDETERMINED = "und"
 _GRAM_BITS, _LEXICON_BITS = 16, 18
 _LENGTHS = (2, 3, 4)
@@ -161,15 +161,18 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def language_of(model: LanguageModel, text: Column | str) -> Column:
-    """A struct column (``lang``, ``score``) with the language of each text.
+    """A struct column (``lang``, ``score``, ``has_letters``) with the language of each text.
 
     A null text, an empty one and one without letters are ``und`` with score
-    0. Texts of any length are read whole. Equal texts get equal results.
+    0. So is every text if the model knows no language; ``has_letters`` tells
+    the two cases apart. Texts of any length are read whole. Equal texts get equal results.
     """
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            names, scores = classify(model, batch.to_pylist())
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+            texts = batch.to_pylist()
+            names, scores = classify(model, texts)
+            letters = [name != UNDETERMINED or any(map(str.isalpha, text or "")) for name, text in zip(names, texts, strict=True)]
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())], ["lang", "score", "has_letters"])
 
-    return F.arrow_udf(predict, "lang string, score double").asNondeterministic()(F.col(text) if isinstance(text, str) else text)
+    return F.arrow_udf(predict, "lang string, score double, has_letters boolean").asNondeterministic()(F.col(text) if isinstance(text, str) else text)

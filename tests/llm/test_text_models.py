@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fundlens.llm import imatch, language, main_text, toxicity
 from fundlens.llm.chain import best_labels, posteriors
 
@@ -67,6 +68,12 @@ def test_language_of_new_texts_and_odd_ones():
     assert language.classify(language.fit([]), ["text"]) == (["und"], [0.0])
 
 
+def test_documents_without_labels_pass_the_language_stage(spark):
+    rows = [(1, "some text", None), (2, "?! 7", None), (3, None, None), (4, "漢字", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_toxic_words_are_found_with_signs_between_their_letters():
     rng = random.Random(3)
     clean = ["ka", "lo", "mi", "tu", "ra"]
