@@ -13,7 +13,9 @@ stands alone:
 2. The second digit is all that the run's windows cover. Equal runs are
    repeated as a whole, as within copies and long common passages.
 3. Only runs at the borders of a repeated passage are left. Their windows are
-   compared one by one with those of runs with the same first digit.
+   compared one by one with those of runs with the same first digit. Where many
+   different runs share a digit, as around a line that many texts hold, each
+   window is dealt by all its bytes instead, so the runs never meet in one task.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ _SLICE_BYTES = 4_000_000
 _BASE = 0x5851F42D4C957F2D
 _BYTE_KEYS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _RUN, _SPAN = 0, 2
+#: Different runs with the same first digit that are compared in one task; more are dealt on window by window.
+_CROWD = 5_000
 
 
 @cache
@@ -105,15 +109,26 @@ def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
     return owner[first], start[first], np.maximum.reduceat(end, first)
 
 
-def _first_digits(length: int):
-    """Per task: all runs, one for each different content; what repeats within a slice is reported right away."""
+def _first_digits(length: int, crowded: np.ndarray | None = None):
+    """Per task: all runs, one for each different content; what repeats within a slice is reported right away.
+
+    With ``crowded``, only runs with one of those first digits count. Each of
+    their windows is then a run of its own, and all its bytes are its digit.
+    """
     names = ["digit", "content", "key", "start", "size", "kind"]
+    most = _SLICE_BYTES if crowded is None else _SLICE_BYTES // 4
 
     def of_slice(keys: list[int], texts: list[bytes]) -> pa.RecordBatch:
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
         hashes = ByteHashes(np.frombuffer(b"".join(texts), np.uint8))
         start, last, digit = window_runs(hashes, bounds, length)
+        if crowded is not None:
+            chosen = np.isin(digit, crowded)
+            first, counts = start[chosen], (last - start)[chosen] + 1
+            start = last = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         content = hashes.between(start, last + length)
+        if crowded is not None:
+            digit = content
         text = np.searchsorted(bounds, start, side="right") - 1
         _, first, which, count = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
         repeated = count[which] > 1
@@ -139,7 +154,7 @@ def _first_digits(length: int):
                 text = text.as_py()
                 if len(text) < length:
                     continue
-                if texts and size + len(text) > _SLICE_BYTES:
+                if texts and size + len(text) > most:
                     yield of_slice(keys, texts)
                     keys, texts, size = [], [], 0
                 keys.append(key)
@@ -172,23 +187,54 @@ def _groups(batches: Iterator[pa.RecordBatch], enough: int) -> Iterator[pa.Table
 
 
 def _second_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reports runs whose whole content is repeated, and passes on one run of each content that shares its first digit only."""
-    for table in _groups(batches, 50_000):
-        digit, content, key, start, size, kind = (table.column(k).to_numpy() for k in range(6))
-        spans, runs = kind == _SPAN, np.flatnonzero(kind != _SPAN)
-        order = runs[np.lexsort((content[runs], digit[runs]))]
-        new_digit = np.diff(digit[order], prepend=digit[order[0]] - 1 if len(order) else 0) != 0
-        new_content = new_digit | (np.diff(content[order], prepend=0) != 0)
-        first = np.flatnonzero(new_content)
-        group = np.cumsum(new_content) - 1
-        total = np.bincount(group, 1 + (kind[order] == _RUN + 1)) if len(order) else np.zeros(0)
-        whole = order[(total[group] > 1) & (kind[order] == _RUN)]
-        contents = np.bincount(np.cumsum(new_digit)[first] - 1) if len(order) else np.zeros(0, np.int64)
-        open_runs = order[first[contents[np.cumsum(new_digit)[first] - 1] > 1]]
-        rows = np.concatenate([np.flatnonzero(spans), whole, open_runs])
-        is_open = np.zeros(len(rows), bool)
-        is_open[len(rows) - len(open_runs) :] = True
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (digit[rows], key[rows], start[rows], size[rows], is_open)], ["digit", "key", "start", "size", "open"])
+    """Reports runs whose whole content is repeated, and passes on one run of each content that shares its first digit only.
+
+    Rows come sorted by digit and content, so their neighbours decide and no
+    digit is held as a whole. What a task's first and last digit have in other
+    tasks is unknown; their runs are passed on in any case.
+    """
+    names = ["digit", "key", "start", "size", "open"]
+    lowest, known = None, 0
+    held: list[np.ndarray] = []
+
+    def judged(rows: list[np.ndarray], ends: bool) -> pa.RecordBatch:
+        digit, content, key, start, size, kind = rows
+        new_digit = np.ones(len(digit) + 1, bool)
+        new_digit[1:-1] = digit[1:] != digit[:-1]
+        new_content = new_digit.copy()
+        new_content[1:-1] |= content[1:] != content[:-1]
+        begun = np.maximum.accumulate(np.where(new_digit[:-1], np.arange(len(digit)), 0))
+        whole = (kind == _RUN) & ~(new_content[:-1] & new_content[1:])
+        # The last run of a content stands for it.
+        is_open = new_content[1:] & ((content != content[begun]) | ~new_digit[1:] | (digit == lowest))
+        is_open[-1] = ends
+        whole[-1] &= ends
+        # Rows from the batch before are there for comparison only, and the last row waits for the next one.
+        whole[:known] = is_open[:known] = False
+        found = np.concatenate([np.flatnonzero(whole), np.flatnonzero(is_open)])
+        opened = np.arange(len(found)) >= whole.sum()
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (digit[found], key[found], start[found], size[found], opened)], names)
+
+    for batch in batches:
+        columns = [batch.column(k).to_numpy() for k in range(6)]
+        spans = columns[5] == _SPAN
+        digit, _, key, start, size, _ = (x[spans] for x in columns)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (digit, key, start, size, np.zeros(len(key), bool))], names)
+        rows = [x[~spans] for x in columns]
+        if not len(rows[0]):
+            continue
+        if held:
+            rows = [np.concatenate(pair) for pair in zip(held, rows, strict=True)]
+        else:
+            lowest = rows[0][0]
+        yield judged(rows, False)
+        # Kept: the first row of the last digit, the last row and the one before it.
+        last = len(rows[0]) - 1
+        begun = int(np.searchsorted(rows[0], rows[0][-1]))
+        kept = sorted({begun, max(begun, last - 1), last})
+        held, known = [x[kept] for x in rows], len(kept) - 1
+    if held:
+        yield judged(held, True)
 
 
 def _last_digits(length: int):
@@ -205,7 +251,7 @@ def _last_digits(length: int):
             row = np.repeat(np.arange(len(texts)), counts)
             place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             at = begins[row] + place
-            windows = hashes.between(at, at + length) ^ digit[row].view(np.uint64)
+            windows = hashes.between(at, at + length) ^ mix(digit.view(np.uint64))[row]
             _, which, count = np.unique(windows, return_inverse=True, return_counts=True)
             repeated = count[which] > 1
             row, begin = row[repeated], place[repeated]
@@ -270,15 +316,26 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Tells rows apart that share an id; rows that are equal in both have the same result.
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col).cast("string"), text).alias("key"), text.alias("text"))
 
-    dealt = texts.select("key", "text").mapInArrow(_first_digits(length), "digit long, content long, key long, start int, size int, kind byte")
-    sorted_runs = dealt.repartition("digit").sortWithinPartitions("digit")
-    found = materialize(sorted_runs.mapInArrow(_second_digits, "digit long, key long, start int, size int, open boolean"), "repeated_runs")
-
-    runs = found.where("open").groupBy("key").agg(F.collect_list(F.struct("digit", "start", "size")).alias("runs"))
+    dealt_schema, found_schema = "digit long, content long, key long, start int, size int, kind byte", "digit long, key long, start int, size int, open boolean"
+    # By range, a digit with many different runs takes several tasks.
+    dealt = texts.select("key", "text").mapInArrow(_first_digits(length), dealt_schema)
+    sorted_runs = dealt.repartitionByRange("digit", "content").sortWithinPartitions("digit", "content")
+    found = materialize(sorted_runs.mapInArrow(_second_digits, found_schema), "repeated_runs")
+    spans, open_runs = found.where("not open").select("key", "start", "size"), found.where("open")
+
+    crowded = open_runs.groupBy("digit").count().where(F.col("count") > _CROWD).select("digit").toPandas()
+    if len(crowded):
+        digits = crowded["digit"].to_numpy(np.int64)
+        windows = texts.select("key", "text").mapInArrow(_first_digits(length, digits.view(np.uint64)), dealt_schema)
+        windows = windows.repartition("digit").sortWithinPartitions("digit", "content").mapInArrow(_second_digits, found_schema)
+        spans = spans.union(windows.where("not open").select("key", "start", "size"))
+        open_runs = open_runs.join(F.broadcast(df.sparkSession.createDataFrame(crowded, "digit long")), "digit", "left_anti")
+
+    runs = open_runs.groupBy("key").agg(F.collect_list(F.struct("digit", "start", "size")).alias("runs"))
     pieces = texts.select("key", "text").join(runs, "key").select("key", "text", "runs")
     pieces = pieces.mapInArrow(_run_texts, "digit long, key long, start int, piece binary")
     edges = pieces.repartition("digit").sortWithinPartitions("digit").mapInArrow(_last_digits(length), "key long, start int, size int")
 
-    spans = found.where("not open").select("key", "start", "size").union(edges).groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    spans = spans.union(edges).groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     result = texts.join(spans, "key", "left").select("id", "text", "spans").mapInArrow(_without, f"id {id_type}, kept binary, n_removed long, n_spans long")
     return result.withColumnRenamed("id", id_col)

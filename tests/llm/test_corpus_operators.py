@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from fundlens.llm import chat, packing, secrets
+from fundlens.llm import chat, packing, repeats, secrets
 from fundlens.llm.components import component_of
 from fundlens.llm.decontamination import contamination
 from fundlens.llm.repeats import remove_repeats
@@ -29,14 +29,7 @@ def _texts(seed, n, size=60, vocabulary=400):
     return [" ".join(f"wört{rng.randint(0, vocabulary)}" for _ in range(rng.randint(0, size))) for _ in range(n)]
 
 
-@pytest.mark.parametrize("length", [20, 200])
-def test_repeats_equal_brute_force(spark, length):
-    rng = random.Random(length)
-    texts = _texts(5, 40, 120)
-    passage = " ".join(f"gemeinsam{k}" for k in range(40))
-    texts += [t[: len(t) // 2] + passage + t[len(t) // 2 :] for t in texts[:12]] + ["ab" * 300, "ab" * 301, None, "", texts[3], texts[3]]
-    rows = list(enumerate(texts)) + [(None, "no id"), (3, texts[3])]
-    rng.shuffle(rows)
+def _without_repeats(rows, length):
     seen: dict[bytes, int] = {}
     for _, t in rows:
         data = (t or "").encode()
@@ -51,8 +44,40 @@ def test_repeats_equal_brute_force(spark, length):
                 gone[p : p + length] = True
         gone = gone[:-1]
         expected.append((str(name), bytes(b for b, g in zip(data, gone, strict=True) if not g), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum())))
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("length", [20, 200])
+def test_repeats_equal_brute_force(spark, length):
+    rng = random.Random(length)
+    texts = _texts(5, 40, 120)
+    passage = " ".join(f"gemeinsam{k}" for k in range(40))
+    texts += [t[: len(t) // 2] + passage + t[len(t) // 2 :] for t in texts[:12]] + ["ab" * 300, "ab" * 301, None, "", texts[3], texts[3]]
+    rows = list(enumerate(texts)) + [(None, "no id"), (3, texts[3])]
+    rng.shuffle(rows)
     got = [(str(r["doc_id"]), bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in remove_repeats(_documents(spark, rows), length=length).collect()]
-    assert sorted(got) == sorted(expected)
+    assert sorted(got) == _without_repeats(rows, length)
+
+
+def test_no_task_gathers_all_texts_around_a_common_line(spark, monkeypatch):
+    line = " ".join(f"gemeinsam{k}" for k in range(14))
+    texts = [f"{a} {line} {b}" for a, b in itertools.pairwise(_texts(12, 80, 40))]
+    rows = list(enumerate(texts + [t[20:] for t in texts[:10]]))
+    compare = repeats._last_digits
+
+    def watched(length):
+        def run(batches):
+            held = list(batches)
+            digits = [d for batch in held for d in batch.column(0).to_pylist()]
+            assert max(map(digits.count, digits), default=0) <= 20
+            yield from compare(length)(iter(held))
+
+        return run
+
+    monkeypatch.setattr(repeats, "_last_digits", watched)
+    monkeypatch.setattr(repeats, "_CROWD", 20, raising=False)
+    got = [(str(r["doc_id"]), bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in remove_repeats(_documents(spark, rows)).collect()]
+    assert sorted(got) == _without_repeats(rows, 200)
 
 
 def test_contamination_equals_brute_force(spark):
