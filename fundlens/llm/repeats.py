@@ -2,9 +2,9 @@
 
 A passage is repeated if its first ``length`` bytes start anywhere else too.
 Those are the groups of equal suffixes that a suffix array shows, ordered by
-their first ``length`` bytes only. They are found by a radix sort that deals
-suffixes by one digit after the other, most significant first, and drops what
-stands alone:
+their first ``length`` bytes only. No suffixes are sorted to find them: windows
+of ``length`` bytes are grouped by hashes of what they hold, called digits
+here, and what stands alone is dropped:
 
 1. The first digit is a short string inside the window, the one with the
    smallest hash. Windows that begin next to each other mostly share it, so
