@@ -27,8 +27,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WHITE = re.compile(r"\s+")
 
-#: Their content is never text of the page.
-_SILENT = {"script", "style", "noscript", "template", "svg", "title", "textarea", "select", "button", "iframe", "object", "math"}
+#: Their content is never text of the page. Markup in the first ones is text too, so only their own end tag ends them.
+_RAW = {"script", "style", "title", "textarea", "iframe"}
+_SILENT = {"noscript", "template", "svg", "select", "button", "object"}
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -36,6 +37,8 @@ _BLOCKS = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that the next one of these ends, if it is still open.
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+# Without an end tag, a silent element must not take the rest of the page with it.
+_ENDED_BY |= {tag: _BLOCKS - {"option"} for tag in _SILENT}
 
 
 @dataclass
@@ -53,14 +56,16 @@ class _Page:
     """Reads a page's markup piece by piece and collects its blocks."""
 
     blocks: list[Block] = field(default_factory=list)
-    # Open elements: tag, names that it adds to those around it, whether it is labelled as article.
-    open: list[tuple[str, tuple[str, ...], bool]] = field(default_factory=list)
+    # Open elements: tag, names that it adds to those around it, whether it is labelled as article, whether its text is left out.
+    open: list[tuple[str, tuple[str, ...], bool, bool]] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
     def text(self, text: str) -> None:
+        if self.open and self.open[-1][3]:
+            return
         self.parts.append(text)
-        if self.open and any(tag == "a" for tag, _, _ in self.open[-4:]):
+        if self.open and any(tag == "a" for tag, *_ in self.open[-4:]):
             self.linked += len(text)
 
     def border(self) -> None:
@@ -78,13 +83,13 @@ class _Page:
                 if ended and tag in ended:
                     del self.open[at:]
                     break
-                if self.open[at][0] in ("table", "ul", "ol", "dl", "div", "section", "article", "body"):
+                if self.open[at][0] in ("table", "ul", "ol", "dl", "div", "section", "article", "body", "select"):
                     break
         elif tag == "br":
             self.parts.append(" ")
         if tag in _VOID:
             return
-        names, main = self.open[-1][1:] if self.open else ((), False)
+        names, main, silent = self.open[-1][1:] if self.open else ((), False, False)
         if tag in _BLOCKS:
             added = [tag]
             for name, *values in _ATTRIBUTE.findall(attributes):
@@ -92,7 +97,7 @@ class _Page:
                     added += [f".{part.lower()}" for part in _NAME_PART.findall("".join(values))]
                 main = main or name == "main"
             names = (*names, *added)
-        self.open.append((tag, names, main))
+        self.open.append((tag, names, main, silent or tag in _SILENT))
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -105,9 +110,22 @@ class _Page:
                 return
 
 
+def _ends(html: str, tag: str) -> dict[int, int]:
+    """Where each element ``tag`` that has an end tag is over, by the place where its start tag is."""
+    begun, found = [], {}
+    for match in re.finditer(rf"""<(/?){tag}(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", html, re.IGNORECASE):
+        if not match[1]:
+            if tag != "svg" or not match[2].endswith("/"):
+                begun.append(match.end())
+        elif begun:
+            found[begun.pop()] = match.end()
+    return found
+
+
 def read_blocks(html: str) -> list[Block]:
     """The page's leaf blocks in page order; scripts, styles, comments and the like are left out."""
     page, at = _Page(), 0
+    ends: dict[str, dict[int, int]] = {}
     while match := _MARKUP.search(html, at):
         if match.start() > at:
             page.text(html[at : match.start()])
@@ -117,9 +135,13 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if match[1]:
             page.end(tag)
-        elif tag in _SILENT:
+        elif tag in ("svg", "math") and match[3].endswith("/"):
+            continue
+        elif tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
+        elif tag in _SILENT and at in (ends[tag] if tag in ends else ends.setdefault(tag, _ends(html, tag))):
+            at = ends[tag][at]
         else:
             page.start(tag, match[3])
     page.text(html[at:])

@@ -132,3 +132,14 @@ def test_main_text_of_an_unseen_page():
     assert main_text.main_text(model, page) == "Rain & wind\n\nIt rained all day. Then it stopped.\n\nThe end of it."
     for odd in (None, "", "<", "<p", "<!-- open", "</p></p>", "<script>never closed"):
         assert isinstance(main_text.main_text(model, odd), str)
+
+
+@pytest.mark.parametrize("part", ["<svg/>", '<svg class="i" />', "<math/>", "<button>Share", "<select><option>One<option>Two", "<object data=x>", "<svg><path d=x />", "<button>A</button><button>B"])
+def test_text_after_an_element_without_end_tag_is_kept(part):
+    found = [b.text for b in main_text.read_blocks(f"<body><p>Before</p>{part}<p>After</p><div>Last <button>no</button>words</div></body>")]
+    assert found == ["Before", "After", "Last words"]
+
+
+def test_formulas_are_text_and_closed_controls_do_not_part_a_paragraph():
+    page = "<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then <select><option>no</option></select><svg><g><svg></svg>no</g></svg>stop.</p>"
+    assert [b.text for b in main_text.read_blocks(page)] == ["If x=2 then stop."]
