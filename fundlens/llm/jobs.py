@@ -7,12 +7,14 @@ it where the result itself is long.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm.chat import format_conversations, turns_of, unescaped
+from fundlens.llm.collocations import collocations
 from fundlens.llm.decontamination import contamination
 from fundlens.llm.imatch import fingerprint_of, learn_lexicon, likeness
 from fundlens.llm.language import language_of, learn_languages
@@ -22,7 +24,10 @@ from fundlens.llm.repeats import remove_repeats
 from fundlens.llm.sampling import fold_of
 from fundlens.llm.secrets import PATTERN_KINDS, secrets_of
 from fundlens.llm.simhash import near_duplicates
+from fundlens.llm.top_k_search import highest_products
 from fundlens.llm.toxicity import learn_toxicity, toxicity_of
+from fundlens.llm.vector_codes import compress
+from fundlens.operators.joins import join_groups
 from fundlens.sources.store import materialize
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -167,3 +172,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     found = pack(table(spark, data_dir, "documents"), tokenizer_file())
     return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its error and that of all embeddings with the same label."""
+    codes, codebooks = compress(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"), carried=["label"])
+    # Two keys without nulls, so that rows without a label find each other.
+    keys = {"labelled": F.col("label").isNotNull(), "known_label": F.coalesce("label", F.lit(0))}
+    codes = materialize(codes.withColumns(keys), "vector_codes")
+    errors = codes.groupBy(*keys).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for x in codebooks.ravel()).encode()).hexdigest()
+    return join_groups(codes, errors, list(keys)).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner products with every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    found = highest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often compared with their parts."""
+    return collocations(table(spark, data_dir, "documents"))
