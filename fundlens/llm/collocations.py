@@ -1,9 +1,9 @@
 """Finds words that belong together: phrases that are frequent compared with their parts.
 
-Counts are kept as stripes: a row has a prefix and, for each word that follows
-it, how often. Tasks build the stripes of the text they read; those of one
-prefix then meet and are added word by word. From the result come the counts
-of all longer phrases, and how much of a phrase's use a longer one covers.
+Counts are kept as stripes: a row has a word and all that follows it, each with
+its count. Tasks build the stripes of the text they read; those of one word
+then meet and are added entry by entry. From the result come the counts of
+all phrases, and how much of a phrase's use a longer one covers.
 
 A phrase is no more frequent than its parts, so longer phrases are only
 counted where all shorter ones in them may be frequent enough. Tasks know that
@@ -33,8 +33,8 @@ UNKNOWN = "und"
 SLICE_BYTES = 16_000_000
 #: Bits of the largest bitmap of frequent phrases (32 MB).
 MOST_BITS = 2**28
-# What follows a prefix that makes up one in so many words or more is dealt over several tasks.
-_COMMON, _PARTS = 5000, 256
+# Stripes are dealt out in parts with about one in so many words of the corpus, so a common word has several.
+_PARTS = 1000
 _STRIPE_ROWS = 50_000
 
 _GAP, _BREAK = 1, 2
@@ -84,137 +84,138 @@ def split_texts(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Frequent:
-    """Frequent phrases of one length: a bitmap of all their hashes, and a list of the few very common ones."""
+    """Frequent phrases: a bitmap of their hashes."""
 
     bitmap: np.ndarray
-    common: pa.Array
 
     @classmethod
-    def of(cls, phrases: DataFrame, total: int) -> Frequent:
-        """From phrases (``lang``, ``phrase``, ``n``) of a corpus of ``total`` words."""
+    def of(cls, phrases: DataFrame) -> Frequent:
+        """From a table with the columns ``lang`` and ``phrase``."""
         bits = 2**15
         while bits < min(MOST_BITS, 16 * phrases.count()):
             bits *= 2
-        named = phrases.select(F.concat_ws("\n", "lang", "phrase").alias("name"), "n")
-        place = named.select((F.crc32(F.col("name").cast("binary")) % bits).alias("at"))
-        rows = place.groupBy(F.floor(F.col("at") / 2**15).alias("block")).agg(F.bitmap_construct_agg(F.col("at") % 2**15).alias("bits"))
+        at = F.crc32(F.concat_ws("\n", "lang", "phrase").cast("binary")) % bits
+        rows = phrases.select(at.alias("at")).groupBy(F.floor(F.col("at") / 2**15).alias("block")).agg(F.bitmap_construct_agg(F.col("at") % 2**15).alias("bits"))
         bitmap = np.zeros((bits // 2**15, 2**12), np.uint8)
         for block, part in rows.collect():
             bitmap[block] = np.frombuffer(part, np.uint8)
-        common = [row["name"] for row in named.where(F.col("n") * _COMMON >= total).select("name").collect()]
-        return cls(bitmap.ravel(), pa.array(common, pa.large_string()))
+        return cls(bitmap.ravel())
 
     def holds(self, lang: str, phrases: pa.Array) -> np.ndarray:
         """Whether each phrase is frequent, with few false hits."""
         at = _hashes(phrases, f"{lang}\n") % np.uint64(8 * len(self.bitmap))
         return (self.bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def is_common(self, lang: str, phrases: pa.Array) -> np.ndarray:
-        names = pc.binary_join_element_wise(pa.scalar(lang, pa.large_string()), phrases, pa.scalar("\n", pa.large_string()))
-        return pc.is_in(names, self.common).to_numpy(zero_copy_only=False)
-
 
 def _hashes(phrases: pa.Array, before: str = "") -> np.ndarray:
     start = zlib.crc32(before.encode())
     return np.fromiter((zlib.crc32(name, start) for name in phrases.cast(pa.large_binary()).to_pylist()), np.uint64, len(phrases))
 
 
-_STRIPES = "lang string, prefix string, part int, next array<string>, n array<long>"
-
-
-def _stripes(lang: str, prefixes: pa.Array, common: np.ndarray, known: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each prefix, or for each part of a common one, with the counts of the words after it.
+@dataclass(frozen=True)
+class Stripes:
+    """Counted phrases of one length, by first word.
 
-    ``keys`` are sorted and combine the number of a prefix with that of a word.
-    """
-    prefix, word = np.divmod(keys, max(len(known), 1))
-    part = np.zeros(len(keys), np.int64)
-    spread = common[prefix]
-    if spread.any():
-        part[spread] = _hashes(known.take(pa.array(word[spread]))) % np.uint64(_PARTS)
-        order = np.lexsort((part, prefix))
-        prefix, word, part, counts = prefix[order], word[order], part[order], counts[order]
-    first = np.flatnonzero((np.diff(prefix, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
-    ends = pa.array(np.append(first, len(keys)).astype(np.int32))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([lang], pa.string()).take(pa.array(np.zeros(len(first), np.int64))),
-            prefixes.take(pa.array(prefix[first])).cast(pa.string()),
-            pa.array(part[first].astype(np.int32)),
-            pa.ListArray.from_arrays(ends, known.take(pa.array(word)).cast(pa.string())),
-            pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int64))),
-        ],
-        ["lang", "prefix", "part", "next", "n"],
-    )
-
-
-def _longer(words: Words, starts: np.ndarray, number: np.ndarray, size: int, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Adds the next word to phrases of ``size`` words where ``pairs`` allows their last word and the next to stand together.
-
-    Returns where the longer phrases start and their keys.
+    Phrase ``i`` consists of the word with the number ``first[i]`` (ascending)
+    and ``rest[i]``. Without ``first`` they are single words.
     """
-    here = pairs[starts + size - 1]
-    starts = starts[here]
-    return starts, number[here] * len(words.known) + words.word[starts + size]
 
+    first: np.ndarray | None
+    rest: pa.Array
+    counts: np.ndarray
 
-def word_stripes(lang: str, words: Words) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs, as what follows an empty prefix."""
-    counts = np.bincount(words.word, minlength=len(words.known))
-    yield _stripes(lang, pa.array([""], pa.large_string()), np.ones(1, bool), words.known, np.arange(len(counts)), counts)
 
+def _rows(lang: str, known: pa.Array, stripes: Stripes, parts: np.ndarray) -> pa.RecordBatch:
+    """One row for each first word, or for each part of a common one; ``parts`` has their number for each word.
 
-def pair_stripes(lang: str, words: Words, singles: Frequent) -> Iterator[pa.RecordBatch]:
-    """Which frequent words follow frequent words, and how often."""
-    _, keys = _longer(words, np.arange(len(words.word)), words.word, 1, _pairs(lang, words, singles))
-    yield _stripes(lang, words.known, singles.is_common(lang, words.known), words.known, *np.unique(keys, return_counts=True))
-
-
-def longer_stripes(lang: str, words: Words, singles: Frequent, doubles: Frequent, longest: int) -> Iterator[pa.RecordBatch]:
-    """The same for prefixes of two words and more, as long as all pairs of words in a phrase are frequent."""
-    starts, keys = _longer(words, np.arange(len(words.word)), words.word, 1, _pairs(lang, words, singles))
+    Entries are written one to a line, with a tab and the count unless that is one.
+    """
+    first = np.zeros(len(stripes.rest), np.int64) if stripes.first is None else stripes.first
+    own = parts[first]
+    part, order = np.zeros(len(first), np.int64), np.arange(len(first))
+    if (own > 1).any():
+        part[own > 1] = _hashes(stripes.rest.filter(pa.array(own > 1))) % own[own > 1].astype(np.uint64)
+        order = np.lexsort((part, first))
+    first, part, counts = first[order], part[order], pa.array(stripes.counts[order])
+    entries = stripes.rest.take(pa.array(order))
+    several = pc.greater(counts, 1)
+    counted = pc.binary_join_element_wise(entries.filter(several), counts.filter(several).cast(pa.large_string()), pa.scalar("\t", pa.large_string()))
+    entries = pc.replace_with_mask(entries, several, counted)
+    starts = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    lines = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(first)).astype(np.int32), entries.cast(pa.string())), "\n")
+    words = pa.repeat(pa.scalar("", pa.large_string()), len(starts)) if stripes.first is None else known.take(pa.array(first[starts]))
+    columns = [pa.repeat(pa.scalar(lang), len(starts)), words.cast(pa.string()), pa.array(part[starts].astype(np.int32)), lines]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "first", "part", "entries"])
+
+
+def _joined(left: pa.Array, right: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(left, right, pa.scalar(" ", pa.large_string()))
+
+
+def single_words(lang: str, words: Words) -> Iterator[Stripes]:
+    yield Stripes(None, words.known, np.bincount(words.word, minlength=len(words.known)))
+
+
+def frequent_pairs(lang: str, words: Words, singles: Frequent) -> Iterator[Stripes]:
+    """Pairs of frequent words."""
+    found, counts = np.unique(_pairs(lang, words, singles)[1], return_counts=True)
+    first, second = np.divmod(found, max(len(words.known), 1))
+    yield Stripes(first, words.known.take(pa.array(second)), counts)
+
+
+def longer_phrases(lang: str, words: Words, singles: Frequent, doubles: Frequent, longest: int) -> Iterator[Stripes]:
+    """Phrases of three words and more in which all pairs of neighbours are frequent."""
+    size = max(len(words.known), 1)
+    starts, keys = _pairs(lang, words, singles)
     found, number = np.unique(keys, return_inverse=True)
-    prefixes = _extended(words, words.known, found)
-    here = doubles.holds(lang, prefixes)[number]
+    first, second = np.divmod(found, size)
+    rest = words.known.take(pa.array(second))
+    here = doubles.holds(lang, _joined(words.known.take(pa.array(first)), rest))[number]
     starts, number = starts[here], number[here]
-    pairs = np.zeros(len(words.word), bool)
-    pairs[starts] = True
-    common = doubles.is_common(lang, prefixes)
-    for size in range(2, longest):
-        starts, keys = _longer(words, starts, number, size, pairs)
-        found, number, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        yield _stripes(lang, prefixes, common, words.known, found, counts)
-        prefixes, common = _extended(words, prefixes, found), common[found // max(len(words.known), 1)]
-
-
-def _pairs(lang: str, words: Words, singles: Frequent) -> np.ndarray:
-    """For each word whether it and the next one are frequent and in one piece."""
+    linked = np.zeros(len(words.word), bool)
+    linked[starts] = True
+    for length in range(2, longest):
+        here = linked[starts + length - 1]
+        starts = starts[here]
+        found, number, counts = np.unique(number[here] * size + words.word[starts + length], return_inverse=True, return_counts=True)
+        before, last = np.divmod(found, size)
+        first, rest = first[before], _joined(rest.take(pa.array(before)), words.known.take(pa.array(last)))
+        yield Stripes(first, rest, counts)
+
+
+def _pairs(lang: str, words: Words, singles: Frequent) -> tuple[np.ndarray, np.ndarray]:
+    """Where two frequent words stand together, and a key for both of them that sorts by the first."""
     frequent = singles.holds(lang, words.known)[words.word]
-    return words.follows & frequent & np.append(frequent[1:], False)[: len(frequent)]
+    starts = np.flatnonzero(words.follows & frequent)
+    starts = starts[frequent[starts + 1]]
+    return starts, words.word[starts] * len(words.known) + words.word[starts + 1]
 
 
-def _extended(words: Words, prefixes: pa.Array, keys: np.ndarray) -> pa.Array:
-    prefix, word = np.divmod(keys, max(len(words.known), 1))
-    return pc.binary_join_element_wise(prefixes.take(pa.array(prefix)), words.known.take(pa.array(word)), pa.scalar(" ", pa.large_string()))
+def _merged(texts: DataFrame, count: Callable[[str, Words], Iterator[Stripes]], common: dict[str, int], purpose: str, least: int = 1) -> DataFrame:
+    """Builds stripes in each task, adds those of one word, and stores the phrases that occur ``least`` times: ``lang``, ``phrase``, ``n``.
 
-
-def _merged(texts: DataFrame, stripes: Callable[[str, Words], Iterator[pa.RecordBatch]], purpose: str, least: int = 1) -> DataFrame:
-    """Builds stripes in each task, adds those of one prefix, and stores the phrases that occur ``least`` times: ``lang``, ``phrase``, ``n``."""
+    ``common`` has the number of parts of common words, by language and word.
+    """
+    names, numbers = pa.array(list(common), pa.large_string()), np.array([*common.values(), 1])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _sized(batch):
-                for lang in pc.unique(rows.column(1)):
-                    own = rows.column(0).filter(pc.equal(rows.column(1), lang))
-                    for found in stripes(lang.as_py(), split_texts(own)):
+                for lang in pc.unique(rows.column(1)).to_pylist():
+                    words = split_texts(rows.column(0).filter(pc.equal(rows.column(1), lang)))
+                    own = pc.binary_join_element_wise(pa.scalar(lang, pa.large_string()), words.known, pa.scalar("\n", pa.large_string()))
+                    parts = numbers[pc.index_in(own, names).fill_null(len(names)).to_numpy()]
+                    for stripes in count(lang, words):
+                        found = _rows(lang, words.known, stripes, np.array([_PARTS]) if stripes.first is None else parts)
                         for at in range(0, len(found), _STRIPE_ROWS):
                             yield found.slice(at, _STRIPE_ROWS)
 
-    dealt = texts.mapInArrow(build, _STRIPES).repartition("lang", "prefix", "part")
-    entries = dealt.select("lang", "prefix", "part", F.explode(F.arrays_zip("next", "n")).alias("entry"))
-    # Rows with one prefix and part are in one task already, so nothing is shuffled again.
-    counts = entries.groupBy("lang", "prefix", "part", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n"))
-    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    dealt = texts.mapInArrow(build, "lang string, first string, part int, entries string").repartition("lang", "first", "part")
+    entries = dealt.select("lang", "first", "part", F.explode(F.split("entries", "\n", -1)).alias("entry"))
+    n = F.when(F.instr("entry", "\t") > 0, F.substring_index("entry", "\t", -1).cast("long")).otherwise(1)
+    # Rows with one first word and part are in one task already, so nothing is shuffled again.
+    counts = entries.groupBy("lang", "first", "part", F.substring_index("entry", "\t", 1).alias("rest")).agg(F.sum(n).alias("n"))
+    phrase = F.when(F.col("first") == "", F.col("rest")).otherwise(F.concat_ws(" ", "first", "rest"))
     return materialize(counts.where(F.col("n") >= least).select("lang", phrase.alias("phrase"), "n"), purpose)
 
 
@@ -249,16 +250,17 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     phrase's bytes.
     """
     texts = documents.select(F.col(text_col).alias("text"), F.coalesce(lang_col, F.lit(UNKNOWN)).alias("lang")).where("text <> ''")
-    words = _merged(texts, word_stripes, "collocation_words")
+    words = _merged(texts, single_words, {}, "collocation_words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    total = totals.agg(F.sum("total")).first()[0] or 0
+    share = (totals.agg(F.sum("total")).first()[0] or 0) / _PARTS
+    # There are at most _PARTS of them.
+    common = {f"{row.lang}\n{row.phrase}": int(row.n / share) + 1 for row in words.where(F.col("n") > share).collect()}
     frequent_words = words.where(F.col("n") >= least)
-    singles = Frequent.of(frequent_words, total)
-    pairs = _merged(texts, partial(pair_stripes, singles=singles), "collocation_pairs", least)
-    phrases = pairs
+    singles = Frequent.of(frequent_words)
+    phrases = pairs = _merged(texts, partial(frequent_pairs, singles=singles), common, "collocation_pairs", least)
     if longest > 2:
-        doubles = Frequent.of(pairs, total)
-        phrases = pairs.union(_merged(texts, partial(longer_stripes, singles=singles, doubles=doubles, longest=longest), "collocation_phrases", least))
+        count = partial(longer_phrases, singles=singles, doubles=Frequent.of(pairs), longest=longest)
+        phrases = pairs.union(_merged(texts, count, common, "collocation_phrases", least))
     found = _not_covered(phrases, covered).join(_best_cuts(phrases, frequent_words.union(phrases)), ["lang", "phrase"])
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
@@ -285,7 +287,7 @@ def _best_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     parts = {"left": F.slice("words", 1, F.col("k")), "right": F.slice("words", F.col("k") + 1, F.size("words"))}
     cuts = cuts.select("lang", "phrase", "a", "k", *(F.array_join(part, " ").alias(name) for name, part in parts.items()))
     for side, n in (("left", "l"), ("right", "r")):
-        cuts = join_groups(cuts, counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(n)), ["lang", side], "inner")
+        cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(n)), ["lang", side])
     scored = cuts.withColumns({"whole": _integer(2_000_000) * _integer("a"), "both": _integer("l") + _integer("r")}).withColumn("score", F.expr("whole div both"))
     best = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "l", "r")).alias("best"))
     return best.select("lang", "phrase", "best.l", "best.r", "best.score")
