@@ -33,6 +33,7 @@ _EVIDENCE = 6.0
 #: Share of its occurrences that such a word has in toxic texts at least.
 _SHARE = 0.85
 _DROPPED = 255
+_FOLDS = 3
 
 
 @cache
@@ -176,45 +177,75 @@ def fit(samples: list[tuple[str, int]], landmarks: int = 320, seed: int = 3) ->
     words = toxic_words([text for text, _ in samples])
     if not len(words.start):
         return blank
+    # Each text is judged by a machine that has not seen it; all of them together fit the curve.
+    fold = np.arange(len(samples)) % _FOLDS
+    seen = np.full((len(samples), _TOP), -2.0)
+    for own in range(_FOLDS):
+        machine = _learn_words(words, label, fold != own, landmarks, rng)
+        if machine is not None:
+            seen[fold == own] = _strongest(machine.decide(words), words.text, len(samples))[fold == own]
+    machine = _learn_words(words, label, fold >= 0, landmarks, rng)
+    return blank if machine is None else ToxicityModel(machine.table, machine.bias, _fit_curve(seen, label))
+
+
+def _fit_curve(seen: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """A logistic curve by Newton's method in which no toxic word makes a text less toxic.
+
+    The rarer label counts for more, by the root of how much rarer it is, so
+    that a few toxic texts among many clean ones are enough for high scores.
+    """
+    share = np.where(label == 1, np.sqrt((label == 0).sum() / max(1, (label == 1).sum())), 1.0)
+    used = np.arange(_TOP)
+    while True:
+        given = np.column_stack([seen[:, used], np.ones(len(seen))])
+        held_back = np.diag([0.1] * len(used) + [1e-6])
+        curve = np.zeros(len(used) + 1)
+        for _ in range(25):
+            likely = 1 / (1 + np.exp(-np.clip(given @ curve, -30, 30)))
+            slope = given.T @ (share * (label - likely)) - held_back @ curve
+            curve += np.linalg.solve(given.T @ (given * (share * likely * (1 - likely))[:, None]) + held_back, slope)
+        if (curve[:-1] >= 0).all():
+            break
+        used = used[curve[:-1] >= 0]
+    whole = np.zeros(_TOP + 1)
+    whole[used], whole[-1] = curve[:-1], curve[-1]
+    return whole
+
+
+def _learn_words(words: Words, label: np.ndarray, trained: np.ndarray, landmarks: int, rng: np.random.Generator) -> ToxicityModel | None:
+    """Finds toxic words from the texts marked in ``trained``; None if no word stands out."""
     _, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
     # Occurrences after the same word count once, so copies of a text add nothing.
     after = np.concatenate([[0], which[:-1] + 1])
-    trained = words.text % 3 != 0
     in_toxic, in_clean = (
-        np.bincount(np.unique(np.column_stack([which, after])[trained & (label[words.text] == side)], axis=0)[:, 0], minlength=len(first))
+        np.bincount(np.unique(np.column_stack([which, after])[(trained & (label == side))[words.text]], axis=0)[:, 0], minlength=len(first))
         for side in (1, 0)
     )
     # How much better the toxic share among a word's occurrences explains them than the share among all does.
     usual = in_toxic.sum() / max(1, in_toxic.sum() + in_clean.sum())
+    if usual in (0, 1):
+        return None
     share = in_toxic / np.maximum(1, in_toxic + in_clean)
     evidence = in_toxic * np.log(np.maximum(share, 1e-9) / usual) + in_clean * np.log(np.maximum(1 - share, 1e-9) / (1 - usual))
     surest = guilty = (share >= _SHARE) & (evidence >= _EVIDENCE)
     if not guilty.any():
-        return blank
+        return None
     clean = rng.permutation(np.flatnonzero(in_clean > 0))[:4000]
     often = np.argsort(-in_clean)[:500]
-    model = blank
     for again in range(3):
         innocent = np.setdiff1d(np.union1d(clean, often), np.flatnonzero(guilty))
         used = np.concatenate([np.flatnonzero(guilty), innocent])
         truth = np.where(guilty[used], 1.0, -1.0)
         weight_of = np.where(guilty[used], 1.0, np.log2(2.0 + in_clean[used]))
         table, bias = _train_machine(words, first[used], truth, weight_of, landmarks, rng)
-        model = ToxicityModel(table, bias, blank.curve)
-        value = model.decide(words.pick(first))
+        machine = ToxicityModel(table, bias, np.zeros(_TOP + 1))
         if again < 2:
+            value = machine.decide(words.pick(first))
             guilty = surest | ((value > 0.5) & (in_toxic >= 2) & (in_clean == 0))
             # Clean words that the machine takes for toxic ones teach it most.
             wrong = np.flatnonzero((in_clean > 0) & ~guilty)
             clean = np.union1d(clean, wrong[np.argsort(-value[wrong])[:1000]])
-    held = np.flatnonzero(np.arange(len(samples)) % 3 == 0)
-    seen = np.column_stack([_strongest(value[which], words.text, len(samples))[held], np.ones(len(held))])
-    curve, goal = np.zeros(_TOP + 1), label[held]
-    for _ in range(25):  # Newton's method, lightly held back
-        likely = 1 / (1 + np.exp(-np.clip(seen @ curve, -30, 30)))
-        slope = seen.T @ (goal - likely) - 0.1 * curve
-        curve += np.linalg.solve(seen.T @ (seen * (likely * (1 - likely))[:, None]) + 0.1 * np.eye(_TOP + 1), slope)
-    return ToxicityModel(model.table, model.bias, curve)
+    return machine
 
 
 def toxicity_scores(model: ToxicityModel, texts: list[str | None]) -> list[float]:
