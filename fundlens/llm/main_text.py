@@ -10,8 +10,9 @@ most probable labelling of the whole page (Viterbi) decides.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html import unescape
 
 import numpy as np
@@ -22,8 +23,12 @@ from pyspark.sql import functions as F
 from fundlens.llm.chain import best_labels, posteriors
 from fundlens.llm.labelled_pages import LABELLED_PAGES
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<([/!?]?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+# As HTML has it, a quotation starts only right after "=". One that never ends is read up to the next white space.
+# No part gives back what it has matched, so reading takes time in proportion to the page.
+_ATTRIBUTE_PATTERN = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+"""
+_ATTRIBUTE = re.compile(_ATTRIBUTE_PATTERN)
+_TAG_REST = r"((?:[\s/]++|" + re.sub(r"\((?=[^?])", "(?:", _ATTRIBUTE_PATTERN) + r")*+)(?:>|\Z)"
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)" + _TAG_REST + r"|<[!?/][^>]*+(?:>|\Z)", re.DOTALL)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WHITE = re.compile(r"\s+")
 
@@ -43,95 +48,129 @@ _ENDED_BY |= {tag: _BLOCKS - {"option"} for tag in _SILENT}
 
 @dataclass
 class Block:
-    """Text between two borders of block elements, with the names that surround it."""
+    """Text between two borders of block elements, with the names that surround it and the element it stands in."""
 
     text: str
-    around: tuple[str, ...]
+    around: frozenset[str]
+    own: str
     linked: int
     main: bool
 
 
+@dataclass(frozen=True)
+class _Element:
+    """An open element, with what holds for all text in it."""
+
+    tag: str = ""
+    around: frozenset[str] = frozenset()
+    own: str = ""
+    main: bool = False
+    silent: bool = False
+    linked: bool = False
+
+
 @dataclass
 class _Page:
-    """Reads a page's markup piece by piece and collects its blocks."""
+    """Reads a page's markup piece by piece and collects its blocks.
+
+    Only elements that tell something about their text are kept open: blocks,
+    links and silent ones.
+    """
 
     blocks: list[Block] = field(default_factory=list)
-    # Open elements: tag, names that it adds to those around it, whether it is labelled as article, whether its text is left out.
-    open: list[tuple[str, tuple[str, ...], bool, bool]] = field(default_factory=list)
+    open: list[_Element] = field(default_factory=lambda: [_Element()])
+    n_open: Counter[str] = field(default_factory=Counter)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
     def text(self, text: str) -> None:
-        if self.open and self.open[-1][3]:
+        if self.open[-1].silent:
             return
         self.parts.append(text)
-        if self.open and any(tag == "a" for tag, *_ in self.open[-4:]):
+        if self.open[-1].linked:
             self.linked += len(text)
 
     def border(self) -> None:
         text = _WHITE.sub(" ", unescape("".join(self.parts))).strip()
         if text:
-            around = self.open[-1][1] if self.open else ()
-            self.blocks.append(Block(text, around, self.linked, bool(self.open) and self.open[-1][2]))
+            inside = self.open[-1]
+            self.blocks.append(Block(text, inside.around, inside.own, self.linked, inside.main))
         self.parts, self.linked = [], 0
 
+    def close(self, at: int) -> None:
+        self.n_open.subtract(element.tag for element in self.open[at:])
+        del self.open[at:]
+
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self.border()
-            for at in range(len(self.open) - 1, -1, -1):
-                ended = _ENDED_BY.get(self.open[at][0])
-                if ended and tag in ended:
-                    del self.open[at:]
+            for at in range(len(self.open) - 1, 0, -1):
+                if tag in _ENDED_BY.get(self.open[at].tag, ()):
+                    self.close(at)
                     break
-                if self.open[at][0] in ("table", "ul", "ol", "dl", "div", "section", "article", "body", "select"):
+                if self.open[at].tag in _BLOCKS and self.open[at].tag != "option":
                     break
         elif tag == "br":
             self.parts.append(" ")
+        elif tag == "a":
+            self.end("a")  # links do not lie in each other
         if tag in _VOID:
             return
-        names, main, silent = self.open[-1][1:] if self.open else ((), False, False)
+        inside = self.open[-1]
         if tag in _BLOCKS:
-            added = [tag]
+            added, main = {tag}, inside.main
             for name, *values in _ATTRIBUTE.findall(attributes):
                 if name.lower() in ("class", "id", "role"):
-                    added += [f".{part.lower()}" for part in _NAME_PART.findall("".join(values))]
+                    added |= {f".{part.lower()}" for part in _NAME_PART.findall("".join(values))}
                 main = main or name == "main"
-            names = (*names, *added)
-        self.open.append((tag, names, main, silent or tag in _SILENT))
+            around = inside.around if added <= inside.around else inside.around | added
+            inside = replace(inside, tag=tag, around=around, own=tag, main=main)
+        elif tag == "a" or tag in _SILENT:
+            inside = replace(inside, tag=tag, silent=inside.silent or tag != "a", linked=inside.linked or tag == "a")
+        else:
+            return
+        self.open.append(inside)
+        self.n_open[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.border()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
+        if not self.n_open[tag]:
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
+                self.close(at)
                 return
-            if tag not in _BLOCKS and self.open[at][0] in _BLOCKS:
+            if tag not in _BLOCKS and self.open[at].tag in _BLOCKS:
                 return
 
 
-def _ends(html: str, tag: str) -> dict[int, int]:
-    """Where each element ``tag`` that has an end tag is over, by the place where its start tag is."""
-    begun, found = [], {}
-    for match in re.finditer(rf"""<(/?){tag}(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", html, re.IGNORECASE):
-        if not match[1]:
-            if tag != "svg" or not match[2].endswith("/"):
-                begun.append(match.end())
-        elif begun:
-            found[begun.pop()] = match.end()
+def _ends(html: str, last: int) -> dict[int, int]:
+    """Where each silent element that has an end tag is over, by the place where its start tag ends."""
+    begun: dict[str, list[int]] = {tag: [] for tag in _SILENT}
+    found = {}
+    for match in _MARKUP.finditer(html, 0, last):
+        tag = (match[2] or "").lower()
+        if tag in _SILENT:
+            if match[1]:
+                if begun[tag]:
+                    found[begun[tag].pop()] = match.end()
+            elif tag != "svg" or not match[3].endswith("/"):
+                begun[tag].append(match.end())
     return found
 
 
 def read_blocks(html: str) -> list[Block]:
     """The page's leaf blocks in page order; scripts, styles, comments and the like are left out."""
     page, at = _Page(), 0
-    ends: dict[str, dict[int, int]] = {}
-    while match := _MARKUP.search(html, at):
+    last = html.rfind(">") + 1  # what follows is text, even if it looks like the start of a tag
+    ends: dict[int, int] | None = None
+    while match := _MARKUP.search(html, at, last):
         if match.start() > at:
             page.text(html[at : match.start()])
         at = match.end()
         tag = (match[2] or "").lower()
-        if not tag or match[1] in ("!", "?"):
+        if not tag:
             continue
         if match[1]:
             page.end(tag)
@@ -140,8 +179,12 @@ def read_blocks(html: str) -> list[Block]:
         elif tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
-        elif tag in _SILENT and at in (ends[tag] if tag in ends else ends.setdefault(tag, _ends(html, tag))):
-            at = ends[tag][at]
+        elif tag in _SILENT:
+            ends = _ends(html, last) if ends is None else ends
+            if at in ends:
+                at = ends[at]
+            else:
+                page.start(tag, match[3])
         else:
             page.start(tag, match[3])
     page.text(html[at:])
@@ -152,13 +195,12 @@ def read_blocks(html: str) -> list[Block]:
 def _traits(block: Block) -> list[str]:
     """Traits of a block's text and of the element that it stands in."""
     length = len(block.text)
-    own = next((name for name in reversed(block.around) if name[0] != "."), "")
     return [
-        f"own {own}",
+        f"own {block.own}",
         f"length {'short' if length < 25 else 'middling' if length < 100 else 'long'}",
         f"linked {min(4, 4 * block.linked // max(1, length))}",
         f"ends {block.text[-1] in '.!?:»”"'}",
-        f"rights {'©' in block.text[:200]}",
+        f"rights {'©' in block.text}",
         "any",
     ]
 
@@ -172,11 +214,11 @@ class MainTextModel:
 
     def choose(self, blocks: list[Block]) -> list[int]:
         """1 for each block of the article, 0 for the others."""
-        known: dict[tuple[str, ...], float] = {}
+        known: dict[frozenset[str], float] = {}
         support = np.zeros((len(blocks), 2))
         for k, block in enumerate(blocks):
             if block.around not in known:
-                known[block.around] = sum(self.weights.get(f"in {name}", 0.0) for name in set(block.around))
+                known[block.around] = sum(self.weights.get(f"in {name}", 0.0) for name in block.around)
             support[k, 1] = known[block.around] + sum(self.weights.get(trait, 0.0) for trait in _traits(block))
         return best_labels(support, self.moves)
 
@@ -185,7 +227,7 @@ def learn_main_text(pages: list[str] | None = None, rounds: int = 1500) -> MainT
     """Fits the field on labelled pages by maximum likelihood, by default those of ``labelled_pages``."""
     read = [read_blocks(page) for page in (LABELLED_PAGES if pages is None else pages)]
     blocks = [block for page in read for block in page]
-    traits = [[f"in {name}" for name in set(block.around)] + _traits(block) for block in blocks]
+    traits = [[f"in {name}" for name in block.around] + _traits(block) for block in blocks]
     number = {trait: k for k, trait in enumerate(sorted({t for own in traits for t in own}))}
     has = np.zeros((len(blocks), len(number)))
     for k, own in enumerate(traits):

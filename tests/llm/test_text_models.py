@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -143,3 +144,15 @@ def test_text_after_an_element_without_end_tag_is_kept(part):
 def test_formulas_are_text_and_closed_controls_do_not_part_a_paragraph():
     page = "<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then <select><option>no</option></select><svg><g><svg></svg>no</g></svg>stop.</p>"
     assert [b.text for b in main_text.read_blocks(page)] == ["If x=2 then stop."]
+
+
+def test_attributes_are_read_as_html_has_it():
+    page = "<p title=it's>Hello world.</p><p>We don't go. <b>Never</b></p><p title='a > b' id=\"c'd\">Now.</p><p class=\"open>End of it."
+    assert [b.text for b in main_text.read_blocks(page)] == ["Hello world.", "We don't go. Never", "Now.", "End of it."]
+
+
+@pytest.mark.parametrize("piece", ['<p title="x>word ', "<b a='", '<a t=">" ', "<i <i ", "<div>", "<b></i>", "<svg><p>", "<! "])
+def test_broken_pages_take_time_in_proportion(piece):
+    began = time.monotonic()
+    main_text.read_blocks(piece * 100_000)
+    assert time.monotonic() - began < 20
