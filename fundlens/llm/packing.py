@@ -57,15 +57,17 @@ class CachedTokenizer(dict):
     Holds the ids of words met before, each with a space in front of it.
 
     Reads the file of a byte-level BPE tokenizer whose ids follow the order of
-    its merges. Special tokens written in a text are ordinary text.
+    its merges. A text that spells an added token, such as an end mark, is left
+    to the file's own tokenizer, which gives that token's id.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.known_signs: dict[str, bytes] = {}
-        tokenizer = Tokenizer.from_file(path)
-        special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-        ranks = byte_ranks({t: i for t, i in tokenizer.get_vocab(with_added_tokens=True).items() if t not in special})
+        self.tokenizer = Tokenizer.from_file(path)
+        added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.added = re.compile("|".join(map(re.escape, sorted(added))) or r"(?!)")
+        ranks = byte_ranks({t: i for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items() if t not in added})
         self.encoding = tiktoken.Encoding("bytes", pat_str=_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def _fresh(self, text: str) -> bytes:
@@ -92,6 +94,8 @@ class CachedTokenizer(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        if self.added.search(text):
+            return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if _LOOSE_SPACE.search(text):
             return b"".join(self[x[1:]] if x[0] == " " and len(x) > 1 and not x.isspace() else self._fresh(x) for x in _CHUNK.findall(text))
         first, *words = text.split(" ")

@@ -177,8 +177,8 @@ def test_packing_keeps_every_token_without_padding(spark):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    odd = [None, "", "  two  spaces\n\n and\tmore \x1c", "don't. stop,now <|endoftext|>", "ünïcode 漢字 … ", "a " * 5000]
+    added = [token.content for token in plain.get_added_tokens_decoder().values()]
+    odd = [None, "", "  two  spaces\n\n and\tmore \x1c", "don't. stop,now <|endoftext|>", *added, *(f"so {token}{token.lower()} <{token[1:]} it ends " for token in added), "ünïcode 漢字 … ", "a " * 5000]
     rows = list(enumerate([*odd, *_texts(9, 60, 400)])) + [(0, "again"), (None, "no id")]
     found = packing.pack(_documents(spark, rows).repartition(3), path, window=256, open_windows=4).collect()
     sequences: dict[int, int] = {}
