@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.chain import posteriors
 from fundlens.llm.sampling import sample_per_label
-from fundlens.llm.words import Words, mix, slices, split_words
+from fundlens.llm.words import Words, mix, released, slices, split_words
 
 #: Label of a text without any letter, and of all texts if no language is known.
 UNDETERMINED = "und"
@@ -169,7 +169,7 @@ def language_of(model: LanguageModel, text: Column | str) -> Column:
     """
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in released(batches):
             texts = batch.to_pylist()
             names, scores = classify(model, texts)
             letters = [name != UNDETERMINED or any(map(str.isalpha, text or "")) for name, text in zip(names, texts, strict=True)]

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fundlens.llm.words import released
+
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: A space that no other character follows; elsewhere a space begins a new token.
 _LOOSE_SPACE = re.compile(rf" (?:[{_SPACE}]|$)")
@@ -31,7 +33,7 @@ _CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: How byte-level BPE cuts a text before it merges bytes.
 _TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED = 500_000
+_CACHED = 200_000
 _FLUSH_BYTES = 8_000_000
 
 
@@ -206,7 +208,7 @@ def pack(df: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: s
             return pa.RecordBatch.from_arrays(columns, ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
         end = _as_bytes([end_id])
-        for rows in batches:
+        for rows in released(batches):
             id_kind = rows.column(0).type
             held = 0
             for name, text in zip(rows.column(0), rows.column(1), strict=True):

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundlens.llm.words import released
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "github", "npm")
 #: Kinds that are defined by their pattern alone.
@@ -125,7 +127,7 @@ def redacted(text: Column | str, mark: str = "[REDACTED]") -> Column:
     """A column with each text's secrets replaced by ``mark``; a null text stays null."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in released(batches):
             yield pa.array([redact(t.as_py(), mark) for t in batch], pa.string())
 
     return F.arrow_udf(compute, "string").asNondeterministic()(F.col(text) if isinstance(text, str) else text)

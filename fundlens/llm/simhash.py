@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.components import component_of
+from fundlens.llm.words import released
 from fundlens.sources.store import materialize
 
 BITS = 64
@@ -56,7 +57,7 @@ def simhash_of(text: Column | str, shingle: int = 4) -> Column:
     """
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in released(batches):
             found = np.array([simhash(text.as_py(), shingle) for text in batch], np.uint64)
             yield pa.array(found.view(np.int64))
 

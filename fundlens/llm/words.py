@@ -10,11 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from typing import TypeVar
 
 import numpy as np
+import pyarrow as pa
+
+Batch = TypeVar("Batch")
 
 #: Characters handled at once; bounds the memory of a Python worker. A longer text is a slice of its own.
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 500_000
 SLICE_TEXTS = 50_000
 
 
@@ -110,3 +114,12 @@ def slices(texts: Iterable[str | None], limit: int = SLICE_CHARS) -> Iterator[li
         size += len(text)
     if run:
         yield run
+
+
+def released(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Passes batches on and, after the last one, gives memory that Arrow holds in store back to the system.
+
+    Python workers live on after a task and would keep it from the next stage.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
