@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import panel as P
-from fundlens.operators import comparables, peers, quality, reports, reviews
+from fundlens.operators import comparables, expectations, name_likeness, peers, quality, reports, reviews
 from fundlens.operators.cleaning import clean_statements, conform_statements
 from fundlens.operators.joins import join_groups
+from fundlens.operators.unbeaten import unbeaten
 from fundlens.plans import refresh, repair
 from fundlens.schemas import (
     CHEAP,
@@ -230,6 +231,28 @@ def peer_implied_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.implied_value(universe, peers.sector_stats(universe, CHEAP), t.market_data)
 
 
+def expected_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multiples that each company's growth and return on equity justify within its sector, beside its own."""
+    t = read_inputs(spark, data_dir)
+    return expectations.expected_multiples(peers.stored_universe(t.financials, t.market_data, t.companies))
+
+
+def unbeaten_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that no sector peer beats on price, return, growth and debt at once.
+
+    Losses and negative equity make a company neither cheap nor free of debt, so such companies are not compared.
+    """
+    t = read_inputs(spark, data_dir)
+    universe = peers.latest_universe(t.financials, t.market_data, t.companies)
+    compared = universe.select("ticker", "sector", "pe_ratio", "roe", "revenue_growth", "debt_to_equity").where("pe_ratio > 0 and debt_to_equity >= 0").dropna()
+    return unbeaten(compared, "sector", low=["pe_ratio", "debt_to_equity"], high=["roe", "revenue_growth"])
+
+
+def same_issuer_listings(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Companies probably listed under several tickers, by the likeness of their names."""
+    return name_likeness.same_issuer_listings(read_inputs(spark, data_dir).companies, threshold)
+
+
 def sector_peer_sheet(spark: SparkSession, data_dir: str, sector: str = "Consumer Staples") -> DataFrame:
     """All valuation rows of one sector beside its benchmarks.
 

@@ -251,3 +251,30 @@ quotes AS (
 SELECT s.ticker, s.sector, q.price, q.market_cap, q.as_of_date,
   s.pe_ratio, s.ev_ebitda, s.pb_ratio, s.fcf_yield, s.composite_score
 FROM scored s LEFT JOIN quotes q ON q.ticker = s.ticker"""
+
+# Every company is compared with every other one of its sector.
+UNBEATEN_COMPANIES_SQL = with_ctes(CLEAN_STATEMENTS_CTE, QUOTES_CTE, panel_cte(), SECTORS_CTE, universe_cte()) + """
+, compared AS (
+  SELECT ticker, sector, pe_ratio, roe, revenue_growth, debt_to_equity FROM universe
+  WHERE pe_ratio > 0 AND debt_to_equity >= 0 AND roe IS NOT NULL AND revenue_growth IS NOT NULL
+)
+SELECT * FROM compared a
+WHERE NOT EXISTS (
+  SELECT 1 FROM compared b
+  WHERE b.sector = a.sector AND b.pe_ratio <= a.pe_ratio AND b.debt_to_equity <= a.debt_to_equity
+    AND b.roe >= a.roe AND b.revenue_growth >= a.revenue_growth
+    AND (b.pe_ratio < a.pe_ratio OR b.debt_to_equity < a.debt_to_equity OR b.roe > a.roe OR b.revenue_growth > a.revenue_growth))"""
+
+# Every name is compared with every other one.
+SAME_ISSUER_LISTINGS_SQL = r"""
+WITH listed AS (
+  SELECT DISTINCT ticker, trim(regexp_replace(lower(name), '\s+', ' ', 'g')) AS plain FROM companies WHERE ticker IS NOT NULL
+), cut AS (
+  SELECT ticker, plain, list_distinct(list_transform(range(1, greatest(length(plain) - 2, 1) + 1), lambda i: substring(plain, i, 3))) AS own
+  FROM listed WHERE plain <> ''
+), pairs AS (
+  SELECT a.ticker, b.ticker AS other_ticker, len(list_intersect(a.own, b.own)) AS shared, len(a.own) + len(b.own) AS both_sizes
+  FROM cut a JOIN cut b ON a.ticker < b.ticker
+)
+SELECT ticker, other_ticker, max(shared / (both_sizes - shared)) AS similarity
+FROM pairs WHERE shared / (both_sizes - shared) >= 0.9 GROUP BY ALL"""

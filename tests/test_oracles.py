@@ -29,6 +29,8 @@ CASES = {
     "market_rollup": (jobs.market_rollup, panel_sql.MARKET_ROLLUP_SQL, ["level", "fiscal_year", "currency", "sector", "industry"]),
     "peer_momentum_history": (jobs.peer_momentum_history, peers_sql.PEER_MOMENTUM_HISTORY_SQL, ["ticker"]),
     "sector_peer_sheet": (jobs.sector_peer_sheet, peers_sql.SECTOR_PEER_SHEET_SQL, ["ticker"]),
+    "unbeaten_companies": (jobs.unbeaten_companies, peers_sql.UNBEATEN_COMPANIES_SQL, ["ticker"]),
+    "same_issuer_listings": (jobs.same_issuer_listings, peers_sql.SAME_ISSUER_LISTINGS_SQL, ["ticker", "other_ticker"]),
     "peer_implied_value": (jobs.peer_implied_value, peers_sql.PEER_IMPLIED_VALUE_SQL, ["ticker"]),
     "sql_access": (jobs.sql_access, peers_sql.LASTING_RETURNS_SQL, ["ticker"]),
     "conform_types": (jobs.conform_types, panel_sql.CONFORM_TYPES_SQL, None),
@@ -82,7 +84,7 @@ def test_matches_equivalent_sql(spark, request, name, folder):
 
 
 @pytest.mark.parametrize(
-    "name", ["compute_metrics", "comparative_valuation", "sector_benchmarks", "leaderboard", "peer_percentiles_by_year", "restatement_diffs", "duplicate_keys"]
+    "name", ["compute_metrics", "comparative_valuation", "sector_benchmarks", "leaderboard", "peer_percentiles_by_year", "restatement_diffs", "duplicate_keys", "unbeaten_companies", "same_issuer_listings"]
 )
 def test_matches_equivalent_sql_medium(spark, sf_medium, name):
     job, sql, key = CASES[name]
