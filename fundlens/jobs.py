@@ -261,9 +261,10 @@ def sector_peer_sheet(spark: SparkSession, data_dir: str, sector: str = "Consume
     t = read_inputs(spark, data_dir)
     latest = peers.latest_universe(t.financials, t.market_data, t.companies)
     universe = materialize(latest.where(F.col("sector") == F.lit(sector)), "sector_universe")
-    valuation = peers.valuation_columns(peers.with_scores(peers.with_percentiles(universe)))
+    ranks = peers.universe_ranks(universe)
+    valuation = peers.valuation_columns(peers.with_scores(peers.with_percentiles(universe, ranks=ranks)))
     columns = valuation.columns
-    stats = peers.sector_stats(universe)
+    stats = peers.sector_stats(universe, ranks=ranks)
     return join_groups(valuation, stats, ["sector"]).select(*columns, *[c for c in stats.columns if c != "sector"])
 
 

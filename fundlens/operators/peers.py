@@ -69,22 +69,31 @@ def stored_universe(
     return materialize(latest_universe(financials, market_data, companies, year), "peer_universe")
 
 
+def universe_ranks(universe: DataFrame, metrics: Sequence[str] = (*BENCH, *CHEAP, *STRONG), groups: Sequence[str] = ("sector",)) -> DataFrame:
+    """Ranks of all values by group and metric, from which both percentiles and medians follow."""
+    return value_ranks(to_long(universe, list(groups), list(dict.fromkeys(metrics))), [*groups, "metric"])
+
+
 def percentiles(
     universe: DataFrame,
     metrics: Sequence[str] = RANKED,
     groups: Sequence[str] = ("sector",),
     ids: Sequence[str] = ("ticker",),
+    ranks: DataFrame | None = None,
 ) -> DataFrame:
-    """``<m>_pctile`` per id: average-rank percentile of m within its group, NULL for NULL m."""
+    """``<m>_pctile`` per id: average-rank percentile of m within its group, NULL for NULL m.
+
+    ``ranks`` are those of :func:`universe_ranks`, if there are any yet.
+    """
     groups, ids = list(groups), list(ids)
     long = to_long(universe, ids + groups, metrics)
-    ranked = exact_ranks(long, groups + ["metric"])
+    ranked = exact_ranks(long, groups + ["metric"], ranks=ranks)
     scored = ranked.select(*ids, "metric", average_rank_percentile().alias("pctile"))
     return to_wide(scored, ids, metrics, "pctile", "_pctile")
 
 
-def with_percentiles(universe: DataFrame, metrics: Sequence[str] = RANKED, groups=("sector",), ids=("ticker",)) -> DataFrame:
-    wide = percentiles(universe, metrics, groups, ids)
+def with_percentiles(universe: DataFrame, metrics: Sequence[str] = RANKED, groups=("sector",), ids=("ticker",), ranks: DataFrame | None = None) -> DataFrame:
+    wide = percentiles(universe, metrics, groups, ids, ranks)
     return universe.join(wide, list(ids), "left")
 
 
@@ -101,10 +110,14 @@ def sector_stats(
     universe: DataFrame,
     metrics: Sequence[str] = BENCH,
     groups: Sequence[str] = ("sector",),
+    ranks: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per group: ``<m>_mean`` and exact ``<m>_median``, both rounded half-even to 2 dp."""
+    """One row per group: ``<m>_mean`` and exact ``<m>_median``, both rounded half-even to 2 dp.
+
+    ``ranks`` are those of :func:`universe_ranks`, if there are any yet.
+    """
     groups = list(groups)
-    ranks = value_ranks(to_long(universe, groups, metrics), groups + ["metric"])
+    ranks = universe_ranks(universe, metrics, groups) if ranks is None else ranks
     stats = middle_value_stats(ranks, groups + ["metric"])
     wide = stats.groupBy(*groups).agg(
         *[

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.operators.joins import BROADCAST_ROWS
 from fundlens.sources.store import materialize
 
 
@@ -27,7 +28,8 @@ def value_ranks(long: DataFrame, groups: Sequence[str], value: str = "value") ->
 
     ``long`` must hold no NULL in ``value``. The sorted counts are stored
     once, so sums and rows come from the same ranges even if a task is
-    retried; this runs a Spark job when called.
+    retried, and so is the result, which percentiles and medians can share;
+    this runs Spark jobs when called.
     """
     groups = list(groups)
     counted = long.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("eq"))
@@ -44,18 +46,34 @@ def value_ranks(long: DataFrame, groups: Sequence[str], value: str = "value") ->
     same = F.col("_range") == F.col("_of")
     for g in groups:
         same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
-    return ranges.withColumn("_within", within).join(sums, same).select(*groups, value, "n", (F.col("_before") + F.col("_within")).alias("lt"), "eq")
+    ranks = ranges.withColumn("_within", within).join(sums, same).select(*groups, value, "n", (F.col("_before") + F.col("_within")).alias("lt"), "eq")
+    return materialize(ranks, "value_ranks")
 
 
-def exact_ranks(long: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
-    """Adds ``n``, ``lt`` and ``eq`` of :func:`value_ranks` to every row of ``long``."""
-    ranks = value_ranks(long, groups, value)
+# A value is common if it makes up one in so many values or more; there are no more such values than that.
+COMMON = 10_000
+
+
+def exact_ranks(long: DataFrame, groups: Sequence[str], value: str = "value", ranks: DataFrame | None = None) -> DataFrame:
+    """Adds ``n``, ``lt`` and ``eq`` of :func:`value_ranks` to every row of ``long``.
+
+    Rows with a common value, such as a ratio of zero, find its rank where
+    they are. A join by value would bring them all to one task.
+    """
     keys = [*groups, value]
+    ranks = value_ranks(long, groups, value) if ranks is None else ranks
+    size, total = ranks.agg(F.count("*"), F.coalesce(F.sum("eq"), F.lit(0))).first()
+    found = ranks.select(*[F.col(k).alias(f"_{k}") for k in keys], "n", "lt", "eq")
     same = F.lit(True)
     for k in keys:
-        ranks = ranks.withColumnRenamed(k, f"_{k}")
         same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return long.join(ranks, same).select(*long.columns, "n", "lt", "eq")
+    if size <= BROADCAST_ROWS:
+        return long.join(F.broadcast(found), same).select(*long.columns, "n", "lt", "eq")
+    is_common = F.col("eq") * COMMON >= total
+    common = F.broadcast(found.where(is_common))
+    often = long.join(common, same)
+    seldom = long.join(common, same, "left_anti").join(found.where(~is_common), same)
+    return often.union(seldom).select(*long.columns, "n", "lt", "eq")
 
 
 # Cut points per block of the two-level search in ``count_below``.

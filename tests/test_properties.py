@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import bisect
 import random
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from fundlens.operators import peers
+from fundlens.operators import peers, ranking
 from fundlens.operators.ranking import exact_ranks, middle_value_stats, to_long, value_ranks
 
 
@@ -144,3 +146,15 @@ def test_one_large_group_with_a_common_value_is_split(spark):
     for r in ranked:
         lt = int(np.searchsorted(ordered, r["value"]))
         assert (r["n"], r["lt"], r["eq"]) == (len(values), lt, int(np.searchsorted(ordered, r["value"], side="right")) - lt)
+
+
+def test_rows_with_a_common_value_stay_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ranking, "COMMON", 10)
+    rows = [(f"T{k}", "S", 0.0 if k % 2 else float(k)) for k in range(4000)]
+    long = spark.createDataFrame(rows, "ticker string, sector string, value double").repartition(8, "ticker")
+    found = exact_ranks(long, ["sector"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 4000 and len({r["task"] for r in found if r["value"] == 0}) == 8
+    by_value = sorted(r[2] for r in rows)
+    for r in found[::97]:
+        assert (r["n"], r["lt"], r["eq"]) == (4000, bisect.bisect_left(by_value, r["value"]), by_value.count(r["value"]))
