@@ -46,35 +46,39 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files of a folder, grouped by their first line, in order of path."""
+def _alike_files(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files of a folder in order of path, by their first line and by whether a field goes over several lines.
+
+    Where one does, a line has an odd number of quotation marks.
+    """
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
-    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect()
-    groups: dict[str, list[str]] = {}
-    for row in first:
-        groups.setdefault(row["header"], []).append(row["file"])
-    return list(groups.values())
+    odd = F.char_length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1
+    found = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"), F.max(odd).alias("broken")).orderBy("file").collect()
+    groups: dict[tuple[str, bool], list[str]] = {}
+    for row in found:
+        groups.setdefault((row["header"], row["broken"]), []).append(row["file"])
+    return groups
 
 
-def csv_texts(spark: SparkSession, path: str, table: str) -> list[DataFrame]:
-    """Every field as text, one frame for each header found in the folder; only an empty unquoted field is NULL.
+def csv_texts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Every field as text, one frame for each kind of file found in the folder; only an empty unquoted field is NULL.
 
     A string schema built from the header keeps the reader from inferring
-    anything. Names of companies may hold line breaks; the files of other
-    tables have one row per line, so large ones are read by many tasks.
+    anything. A file with line breaks inside fields can only be read by one
+    task; one scan tells which those are, and all others are read by many.
     """
-    options = READ_OPTIONS | {"multiLine": str(table == "companies").lower()}
     frames = []
-    for files in _by_header(spark, path) or [[path]]:
+    for (_, broken), files in (_alike_files(spark, path) or {("", False): [path]}).items():
+        options = READ_OPTIONS | {"multiLine": str(broken).lower()}
         names = spark.read.options(**options).csv(files[0]).columns
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         frames.append(spark.read.options(**options).schema(schema).csv(files))
     return frames
 
 
-def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """The frames of :func:`csv_texts` as one, bound by name; a column that a file lacks is NULL."""
-    frames = csv_texts(spark, path, table)
+    frames = csv_texts(spark, path)
     whole = frames[0]
     for frame in frames[1:]:
         whole = whole.unionByName(frame, allowMissingColumns=True)
@@ -103,7 +107,7 @@ def typed(text: DataFrame, table: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Reads one input table from CSV into its declared schema, binding columns by header name."""
-    frames = [typed(text, table) for text in csv_texts(spark, path, table)]
+    frames = [typed(text, table) for text in csv_texts(spark, path)]
     whole = frames[0]
     for frame in frames[1:]:
         whole = whole.union(frame)
@@ -160,7 +164,7 @@ def unreadable_values(text: DataFrame, table: str) -> DataFrame:
 def type_violations(spark: SparkSession, csv_paths: dict[str, str]) -> DataFrame:
     """(table_name, column_name, bad_values) for the typed columns of the statement and quote CSVs."""
     frames = [
-        unreadable_values(read_csv_text(spark, path, table), table).select(
+        unreadable_values(read_csv_text(spark, path), table).select(
             F.lit(table).alias("table_name"), "column_name", "bad_values"
         )
         for table, path in csv_paths.items()

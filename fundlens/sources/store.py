@@ -131,6 +131,13 @@ class RunStore:
     def commits(self) -> DataFrame | None:
         return if_stored(lambda: self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits/*"))
 
+    def committed(self) -> list[str]:
+        """The ids of all committed runs, oldest first, from the names of their records alone."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/*/_SUCCESS")
+        found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(status.getPath().getParent().getName() for status in found or [])
+
     def _run_ids(self, kind: str) -> set[str]:
         marks = self._marks(kind)
         return {r["run_id"] for r in marks.collect()} if marks is not None else set()
@@ -140,10 +147,7 @@ class RunStore:
 
         With one writer per store these are attempts that stopped part-way.
         """
-        commits = self.commits()
-        finished = self._run_ids("discards")
-        if commits is not None:
-            finished |= {r["run_id"] for r in commits.select("run_id").distinct().collect()}
+        finished = self._run_ids("discards") | set(self.committed())
         return sorted(self._run_ids("starts") - finished)
 
     def discard_incomplete(self) -> list[str]:
@@ -154,20 +158,15 @@ class RunStore:
         return stopped
 
     def current_run(self) -> str | None:
-        commits = self.commits()
-        return commits.agg(F.max("run_id")).first()[0] if commits is not None else None
+        return max(self.committed(), default=None)
 
     def datasets(self, run_id: str | None = None) -> dict[str, tuple[str, str]]:
-        """{dataset: (path, format)} of a committed run (default: the current one)."""
-        commits = self.commits()
-        chosen = {}
-        if commits is not None:
-            newest = commits.agg(F.max("run_id").alias("run_id"))
-            own = commits.join(newest, "run_id", "left_semi") if run_id is None else commits.where(F.col("run_id") == run_id)
-            chosen = {r["dataset"]: (r["path"], r["format"]) for r in own.collect()}
-        if not chosen:
+        """{dataset: (path, format)} of a committed run (default: the current one); reads that run's record only."""
+        run_id = run_id or self.current_run()
+        record = if_stored(lambda: self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/commits/{run_id}")) if run_id else None
+        if record is None:
             raise FileNotFoundError(f"no committed run under {self.root}")
-        return chosen
+        return {r["dataset"]: (r["path"], r["format"]) for r in record.collect()}
 
     def manifest(self, run_id: str | None = None) -> DataFrame:
         """The committed datasets of a run (default: the current one), as a DataFrame."""

@@ -54,3 +54,12 @@ def test_appends_list_each_batch_once_and_stop_at_other_errors(spark, monkeypatc
 
     with pytest.raises(AnalysisException):
         if_stored(broken)
+
+
+def test_line_breaks_in_text_survive_in_every_table(spark):
+    odd = 'A\nB "x",\n\n y'
+    given = inputs(spark, [company(odd, name="two\nlines"), company("C")], [statement(odd, 2025), statement("C", 2024, revenue=None)], [quote(odd), quote("C")])
+    for table in ("companies", "financials", "market_data"):
+        path, df = fresh_folder(spark, "test_breaks"), getattr(given, table)
+        write_csv(df, path)
+        assert sorted(map(str, read_csv(spark, path, table).collect())) == sorted(map(str, df.collect()))
