@@ -67,8 +67,7 @@ class CachedTokenizer(dict):
         super().__init__()
         self.known_signs: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-        added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
-        self.added = re.compile("|".join(map(re.escape, sorted(added))) or r"(?!)")
+        self.added = added = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
         ranks = byte_ranks({t: i for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items() if t not in added})
         self.encoding = tiktoken.Encoding("bytes", pat_str=_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -96,7 +95,7 @@ class CachedTokenizer(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        if self.added.search(text):
+        if any(token in text for token in self.added):
             return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if _LOOSE_SPACE.search(text):
             return b"".join(self[x[1:]] if x[0] == " " and len(x) > 1 and not x.isspace() else self._fresh(x) for x in _CHUNK.findall(text))
