@@ -6,10 +6,11 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fundlens import jobs
 from fundlens.operators import expectations, joins, peers
-from fundlens.operators.name_likeness import same_issuer_listings
+from fundlens.operators.name_likeness import MARKS, _filed_by_parts, fragments, same_issuer_listings
 from fundlens.operators.unbeaten import unbeaten, unbeaten_points
 from fundlens.schemas import CHEAP
 from fundlens.sources.tables import read_inputs
@@ -106,3 +107,13 @@ def test_alike_names_equal_brute_force(spark, threshold):
             expected[one, other] = max(likeness, expected.get((one, other), 0))
     found = {(r["ticker"], r["other_ticker"]): r["similarity"] for r in same_issuer_listings(t.companies, threshold).collect()}
     assert found == pytest.approx(expected) and len(found) > 20
+
+
+def test_names_of_the_same_few_words_seldom_meet_unless_alike(spark):
+    # Made-up names that share all their fragments with many others.
+    heads = ["".join(p) for p in itertools.product(("kor", "vel", "tan", "mir"), ("ada", "ion", "ova", "eka"), ("ra", "so", "ni"))]
+    names = [f"{a} {b} industries ltd" for a, b in itertools.product(heads, heads[::4])]
+    cut = spark.createDataFrame([(n,) for n in names], "plain string").select("plain", fragments("plain").alias("own"))
+    filed = _filed_by_parts(cut.withColumn("marks", F.expr(MARKS)), 0.9).groupBy("key").count()
+    met = filed.selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert met < len(names) * (len(names) - 1) / 2 / 10
