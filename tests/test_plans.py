@@ -47,3 +47,10 @@ def test_latest_year_is_a_subquery_not_a_global_window(spark, sf_small):
     for line in plan.splitlines():
         if line.startswith("Arguments:") and "windowspecdefinition" in line:
             assert "[ticker" in line
+
+
+def test_statements_are_cleaned_once_for_rows_and_latest_year(spark, sf_small):
+    panel = jobs.statement_metric_panel(spark, sf_small)
+    panel.collect()
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
