@@ -6,6 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 from fundlens import jobs
+from fundlens.schemas import YEARLY_METRICS
 from fundlens.operators import panel as P
 from fundlens.operators import peers
 from fundlens.sources.tables import read_inputs
@@ -54,3 +55,7 @@ def test_statements_are_cleaned_once_for_rows_and_latest_year(spark, sf_small):
     panel.collect()
     plan = panel._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan
+
+
+def test_yearly_ranking_stores_only_what_it_ranks(spark, sf_small):
+    assert jobs._all_years_universe(spark, sf_small).columns == ["ticker", "fiscal_year", "sector", *YEARLY_METRICS]
