@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlens.operators import peers, ranking
-from fundlens.operators.ranking import exact_ranks, middle_value_stats, to_long, value_ranks
+from fundlens.operators.ranking import exact_ranks, middle_value_stats, ranked_rows, to_long, value_ranks
 
 
 def _random_universe(seed: int, n: int = 300):
@@ -158,3 +158,22 @@ def test_rows_with_a_common_value_stay_spread_over_tasks(spark, monkeypatch):
     by_value = sorted(r[2] for r in rows)
     for r in found[::97]:
         assert (r["n"], r["lt"], r["eq"]) == (4000, bisect.bisect_left(by_value, r["value"]), by_value.count(r["value"]))
+
+
+def test_rows_ranked_in_ranges_count_a_value_that_spans_several(spark):
+    rng = random.Random(31)
+    rows = [(f"T{i}", rng.choice("AB"), 0.0 if rng.random() < 0.6 else float(rng.randint(-30, 30))) for i in range(3000)]
+    held = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = ranked_rows(spark.createDataFrame(rows, "ticker string, sector string, value double"), ["sector"]).collect()
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+    assert sorted((r["ticker"], r["sector"], r["value"]) for r in found) == sorted(rows)
+    ordered = {g: sorted(v for _, s, v in rows if s == g) for g in "AB"}
+    for r in found:
+        values = ordered[r["sector"]]
+        lt = bisect.bisect_left(values, r["value"])
+        assert (r["n"], r["lt"], r["eq"]) == (len(values), lt, bisect.bisect_right(values, r["value"]) - lt)
