@@ -138,6 +138,18 @@ def test_dashboard_export_keeps_null_keys_and_order(spark):
     assert not any(isinstance(v, float) and math.isnan(v) for v in fin.asDict().values())
 
 
+def test_compressed_export_reads_back_the_same(spark):
+    t = inputs(spark, [company("A"), company("B")], [statement("B", 2025), statement("A", 2024), statement("A", 2025)], [quote("A")])
+    written = []
+    for codec in ("none", "gzip"):
+        root = fresh_folder(spark, "test_export")
+        refresh.dashboard_export(spark, t, root, compression=codec)
+        path = RunStore(spark, root).datasets()["json/metrics"][0]
+        written.append([tuple(r) for r in spark.read.json(path).orderBy("ticker", "fiscal_year").collect()])
+        assert all(f.endswith(".gz") == (codec == "gzip") for f in spark.read.text(path).inputFiles())
+    assert len(written[0]) == 3 and written[0] == written[1]
+
+
 def test_incomplete_runs_are_detected_and_discarded(spark):
     store = RunStore(spark, fresh_folder(spark, "test_discard"))
     done = store.begin()
