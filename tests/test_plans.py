@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from fundlens import jobs
 from fundlens.schemas import YEARLY_METRICS
 from fundlens.operators import panel as P
 from fundlens.operators import peers
+from fundlens.operators.cleaning import OFTEN
 from fundlens.sources.tables import read_inputs
+from tests.builders import inputs, quote, rows_by, statement
 
 
 def _plan(df) -> str:
@@ -59,3 +62,20 @@ def test_statements_are_cleaned_once_for_rows_and_latest_year(spark, sf_small):
 
 def test_yearly_ranking_stores_only_what_it_ranks(spark, sf_small):
     assert jobs._all_years_universe(spark, sf_small).columns == ["ticker", "fiscal_year", "sector", *YEARLY_METRICS]
+
+
+def test_growth_needs_no_second_shuffle_of_clean_statements(spark, sf_small):
+    t = read_inputs(spark, sf_small)
+    plan = P.metrics_panel(t.financials, t.market_data)._jdf.queryExecution().executedPlan().toString()
+    # Plans list consumers first: below the window come the cleaned rows, not an exchange of them.
+    assert re.search(r"HashAggregate|Exchange", plan[plan.index("Window ["):]).group() == "HashAggregate"
+
+
+def test_issuers_delivered_very_often_are_cleaned_like_others(spark):
+    once = [statement("A", 2023), statement("A", 2024, revenue=1100.0), statement("A", 2025), statement("A", 2025, revenue=None), statement("B", 2024)]
+    t = inputs(spark, statements=once, quotes=[quote("A")])
+    often = t.financials.where("ticker = 'A'").crossJoin(spark.range(OFTEN // 2)).drop("id")
+    for financials in (t.financials, t.financials.union(often)):
+        rows = rows_by(P.metrics_panel(financials, t.market_data), "ticker", "fiscal_year")
+        assert set(rows) == {("A", 2023), ("A", 2024), ("B", 2024)}
+        assert abs(rows["A", 2024]["revenue_growth"] - 10.0) < 1e-9
